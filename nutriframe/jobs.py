@@ -15,9 +15,33 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nutriframe.plans import catalog, dashboard, enrich, exploration, insights, usage
+from nutriframe.config import fresh_path
+from nutriframe.plans import (
+    approximate,
+    brands,
+    catalog,
+    categories,
+    dashboard,
+    enrich,
+    exploration,
+    insights,
+    models,
+    pages,
+    quality,
+    upsert,
+    usage,
+)
 from nutriframe.sources import tables as table_store
-from nutriframe.sources.feed import read_api_pages, read_filter_picks, read_product_rows, table_path
+from nutriframe.sources.feed import (
+    read_api_pages,
+    read_filter_picks,
+    read_product_rows,
+    stream_source,
+    table_path,
+)
+from nutriframe.streaming import feed as feed_stream
+from nutriframe.streaming import pages as pages_stream
+from nutriframe.streaming import picks as picks_stream
 
 _lock = threading.Lock()
 _enriched_cache: dict[tuple, DataFrame] = {}
@@ -327,3 +351,128 @@ def daily_filter_usage(spark, data_dir):
 
 def query_usage_by_day(spark, data_dir):
     return usage.query_usage_by_day(filter_picks(spark, data_dir))
+
+
+# Landed API pages
+def ingest_api_pages(spark, data_dir):
+    return pages.ingest_api_pages(api_pages(spark, data_dir))
+
+
+def quarantine_bad_pages(spark, data_dir):
+    """Write the quarantine of unusable landings as its own table and return it as stored."""
+    path = fresh_path(spark, "quarantine")
+    pages.quarantine_bad_pages(api_pages(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def build_product_tables(spark, data_dir):
+    root = fresh_path(spark, "catalogue")
+    pages.build_product_tables(api_pages(spark, data_dir), root)
+    return upsert.stored_enriched(spark, root)
+
+
+def run_completeness(spark, data_dir):
+    return pages.run_completeness(api_pages(spark, data_dir))
+
+
+# Storage and refresh
+def write_product_tables(spark, data_dir):
+    return table_store.write_tables(enriched_products(spark, data_dir), fresh_path(spark, "catalogue"))
+
+
+def upsert_product_tables(spark, data_dir):
+    return upsert.upsert_product_tables(product_rows(spark, data_dir), fresh_path(spark, "catalogue"))
+
+
+def build_tables_per_category(spark, data_dir):
+    return categories.build_tables_per_category(product_rows(spark, data_dir), fresh_path(spark, "catalogue"))
+
+
+def category_band_distribution(spark, data_dir):
+    return categories.category_band_distribution(categories.enriched_per_category(product_rows(spark, data_dir)))
+
+
+# Feed quality
+def clean_rejects(spark, data_dir):
+    """Write the rejected feed rows as a quarantine table and return it as stored."""
+    path = fresh_path(spark, "clean_rejects")
+    quality.clean_rejects(product_rows(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def raw_quality_profile(spark, data_dir):
+    return quality.raw_quality_profile(product_rows(spark, data_dir))
+
+
+def duplicate_codes_report(spark, data_dir):
+    return quality.duplicate_codes_report(product_rows(spark, data_dir))
+
+
+def late_arrivals_report(spark, data_dir):
+    return quality.late_arrivals_report(product_rows(spark, data_dir))
+
+
+# Brands
+def brand_nutrient_profile(spark, data_dir):
+    return brands.brand_nutrient_profile(enriched_products(spark, data_dir))
+
+
+def brand_families(spark, data_dir):
+    return brands.brand_families(product_rows(spark, data_dir))
+
+
+# Approximations
+def approx_brand_count(spark, data_dir):
+    return approximate.approx_brand_count(catalogue(spark, data_dir).p)
+
+
+def approx_top_brands(spark, data_dir):
+    return approximate.approx_top_brands(catalogue(spark, data_dir).p)
+
+
+def approx_nutrient_medians(spark, data_dir):
+    return approximate.approx_nutrient_medians(enrich.complete_first_arrivals(enrich.feed_to_raw(product_rows(spark, data_dir))))
+
+
+def approx_calorie_quartiles(spark, data_dir):
+    return approximate.approx_calorie_quartiles(enriched_products(spark, data_dir))
+
+
+# Models
+def energy_from_macros_fit(spark, data_dir):
+    return models.energy_from_macros_fit(enrich.complete_first_arrivals(enrich.feed_to_raw(product_rows(spark, data_dir))))
+
+
+def ultra_processed_classifier(spark, data_dir):
+    return models.ultra_processed_classifier(models.products_with_delivered_nova(product_rows(spark, data_dir)))
+
+
+def nova_group_imputer(spark, data_dir):
+    return models.nova_group_imputer(models.products_with_delivered_nova(product_rows(spark, data_dir)))
+
+
+# Streaming
+def stream_ingest_pages(spark, data_dir):
+    out = fresh_path(spark, "stream_pages")
+    return pages_stream.stream_ingest_pages(spark, stream_source(data_dir, "api_pages"), out, f"{out}/_checkpoints")
+
+
+def stream_product_tables(spark, data_dir):
+    out = fresh_path(spark, "stream_catalogue")
+    return feed_stream.stream_product_tables(
+        spark, stream_source(data_dir, "product_rows"), out, f"{out}/_checkpoint"
+    )
+
+
+def stream_rows_per_hour(spark, data_dir):
+    out = fresh_path(spark, "stream_rows_per_hour")
+    return feed_stream.stream_rows_per_hour(
+        spark, stream_source(data_dir, "product_rows"), f"{out}/updates", f"{out}/_checkpoint"
+    )
+
+
+def stream_filter_pick_counts(spark, data_dir):
+    out = fresh_path(spark, "stream_pick_counts")
+    return picks_stream.stream_filter_pick_counts(
+        spark, stream_source(data_dir, "filter_picks"), f"{out}/updates", f"{out}/_checkpoint"
+    )

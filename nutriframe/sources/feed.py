@@ -25,3 +25,10 @@ def read_api_pages(spark: SparkSession, path: str) -> DataFrame:
 def read_filter_picks(spark: SparkSession, path: str) -> DataFrame:
     """Filter choices submitted on the catalogue dashboard."""
     return spark.read.schema(schema.FILTER_PICKS_SCHEMA).parquet(path)
+
+
+def stream_source(data_dir: str, name: str) -> str:
+    """A path pattern a file stream can watch for table ``name`` (a folder of files, or the single file)."""
+    base = data_dir.rstrip("/")
+    single = f"{base}/{name}.parquet"
+    return f"{base}/{{{name}.parquet}}" if not single.endswith("/") else single

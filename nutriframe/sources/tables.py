@@ -80,30 +80,33 @@ def current_snapshot(spark: SparkSession, root: str) -> int | None:
 
 
 def write_tables(
-    enriched: DataFrame, root: str, partition_by: Sequence[str] = (), tables: dict[str, DataFrame] | None = None
+    enriched: DataFrame,
+    root: str,
+    partition_by: Sequence[str] = (),
+    extra_tables: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Store product_info, nutrient_info and derived_metrics as a new snapshot and commit it.
 
     ``partition_by`` (for example ``("category",)``) is kept as a leading
-    column and becomes the Parquet partitioning of every table. Returns one
-    row per table with the number of rows written. Writing the same input
-    twice leaves the same current tables.
+    column and becomes the Parquet partitioning of every table.
+    ``extra_tables`` (for example a quarantine) are written into the same
+    snapshot. Returns one row per written table with its row count. Writing
+    the same input twice leaves the same current tables.
     """
     spark = enriched.sparkSession
     previous = current_snapshot(spark, root)
     snapshot = 1 if previous is None else previous + 1
     extra = list(partition_by)
-    if tables is None:
-        tables = {
-            "product_info": product_info(enriched, extra),
-            "nutrient_info": nutrient_info(enriched, extra),
-            "derived_metrics": derived_metrics(enriched, extra),
-        }
+    tables = {
+        "product_info": product_info(enriched, extra),
+        "nutrient_info": nutrient_info(enriched, extra),
+        "derived_metrics": derived_metrics(enriched, extra),
+    }
     counts = []
-    for name in TABLE_NAMES:
+    for name, frame in list(tables.items()) + list((extra_tables or {}).items()):
         path = f"{root}/{name}/snapshot={snapshot}"
-        writer = tables[name].write.mode("errorifexists")
-        if extra:
+        writer = frame.write.mode("errorifexists")
+        if extra and name in tables:
             writer = writer.partitionBy(*extra)
         writer.parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
@@ -113,6 +116,15 @@ def write_tables(
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def read_table(spark: SparkSession, root: str, name: str, snapshot: int | None = None) -> DataFrame:
+    """One table (for example the quarantine) of the newest committed snapshot, or of the given one."""
+    if snapshot is None:
+        snapshot = current_snapshot(spark, root)
+    if snapshot is None:
+        raise FileNotFoundError(f"no committed tables under {root}")
+    return spark.read.parquet(f"{root}/{name}/snapshot={snapshot}")
+
+
 def read_tables(spark: SparkSession, root: str, snapshot: int | None = None) -> CatalogueTables:
     """The newest committed snapshot of the three tables (or the given one)."""
     if snapshot is None:
