@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutriframe.plans.enrich import clean, enrich, feed_to_raw
+from nutriframe.plans.enrich import clean, clean_ctes_sql, enrich, feed_to_raw
 from nutriframe.sources.tables import write_tables
 
 
@@ -31,3 +31,14 @@ def build_tables_per_category(rows: DataFrame, root: str) -> DataFrame:
 def category_band_distribution(per_category: DataFrame) -> DataFrame:
     """Products per (category, calorie band) of the per-category build; a null band is its own row."""
     return per_category.groupBy("category", "calorie_category").agg(F.count(F.lit(1)).alias("product_count"))
+
+
+def per_category_sql(body: str) -> str:
+    """Reference SQL (DuckDB) over ``product_rows`` with the per-category pipeline as CTEs."""
+    return f"WITH {clean_ctes_sql(group_cols=('category',))}\n{body}"
+
+
+ENRICHED_PER_CATEGORY_SQL = per_category_sql("SELECT * FROM enriched_products")
+CATEGORY_BAND_DISTRIBUTION_SQL = per_category_sql(
+    "SELECT category, calorie_category, count(*) AS product_count FROM enriched_products GROUP BY ALL"
+)

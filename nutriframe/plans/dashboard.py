@@ -190,3 +190,46 @@ def kpis_per_filter_pick(view: DataFrame, picks: DataFrame) -> DataFrame:
         round_half_even(F.col("_avg_sugars"), 2).alias("avg_sugars"),
         round_half_even(percent(F.col("_yes"), F.col("total_products")), 2).alias("ultra_processed_pct"),
     )
+
+
+def _count_sql(column: str, view: str) -> str:
+    return f"SELECT {column}, count(*) AS product_count FROM ({view}) GROUP BY {column}"
+
+
+def filtered_calorie_counts_sql(view: str) -> str:
+    return _count_sql("calorie_category", view)
+
+
+def filtered_sugar_counts_sql(view: str) -> str:
+    return _count_sql("sugar_category", view)
+
+
+def has_rows_sql(view: str) -> str:
+    return f"SELECT count(*) > 0 AS has_rows FROM ({view})"
+
+
+def calories_vs_sugars_sql(view: str) -> str:
+    return (
+        f"SELECT energy_kcal_value, sugars_value FROM ({view}) "
+        "WHERE energy_kcal_value IS NOT NULL AND sugars_value IS NOT NULL"
+    )
+
+
+def crosstab_sql(view: str) -> str:
+    return (
+        "SELECT calorie_category, count(*) FILTER (WHERE is_ultra_processed = 'No') AS no_count, "
+        f"count(*) FILTER (WHERE is_ultra_processed = 'Yes') AS yes_count FROM ({view}) GROUP BY calorie_category"
+    )
+
+
+KPIS_PER_FILTER_PICK_SQL = (
+    "SELECT t.brand, t.calorie_category, t.sugar_category, t.pick_count, count(v.brand) > 0 AS has_rows, "
+    "count(v.brand) AS total_products, round_even(avg(v.energy_kcal_value) * 100, 0) / 100 AS avg_calories, "
+    "round_even(avg(v.sugars_value) * 100, 0) / 100 AS avg_sugars, "
+    "round_even(100.0 * count(*) FILTER (WHERE v.is_ultra_processed = 'Yes') / nullif(count(v.brand), 0) * 100, 0) "
+    "/ 100 AS ultra_processed_pct FROM (SELECT brand, calorie_category, sugar_category, count(*) AS pick_count "
+    "FROM filter_picks GROUP BY ALL) t LEFT JOIN (" + NORMALIZED_VIEW_SQL + ") v ON (t.brand = 'All' OR "
+    "v.brand = t.brand) AND (t.calorie_category = 'All' OR v.calorie_category = t.calorie_category) AND "
+    "(t.sugar_category = 'All' OR v.sugar_category = t.sugar_category) "
+    "GROUP BY t.brand, t.calorie_category, t.sugar_category, t.pick_count"
+)

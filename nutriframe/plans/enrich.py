@@ -107,35 +107,65 @@ _NUMBER_SQL = (
 _EDGE_SPACE_SQL = "'^[\\s\\pZ\\x{0b}\\x{1c}-\\x{1f}\\x{85}]+|[\\s\\pZ\\x{0b}\\x{1c}-\\x{1f}\\x{85}]+$'"
 
 
-def _median_sql(c: str) -> str:
-    return f"(SELECT avg(v) FROM (SELECT {c} AS v, row_number() OVER (ORDER BY {c}) AS r, count(*) OVER () AS n " \
-           f"FROM complete WHERE {c} IS NOT NULL) WHERE r IN ((n + 1) // 2, (n + 2) // 2))"
-
-
-CLEAN_PRODUCTS_CTES_SQL = (
-    "firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_code ORDER BY ingest_seq) AS rn "
-    "FROM product_rows WHERE product_code IS NOT NULL) WHERE rn = 1),\n"
-    "typed AS (SELECT product_code, product_name, brands, "
-    + ", ".join(f"{_NUMBER_SQL.format(c=c)} AS {c}" for c in schema.NUTRIENTS)
-    + " FROM firsts),\n"
-    "complete AS (SELECT * FROM typed WHERE product_name IS NOT NULL AND brands IS NOT NULL),\n"
-    "medians AS (SELECT " + ", ".join(f"{_median_sql(c)} AS {c}" for c in schema.NUTRIENTS) + "),\n"
-    "clean_products AS (SELECT c.product_code, c.product_name, "
-    f"lower(regexp_replace(split_part(c.brands, ',', 1), {_EDGE_SPACE_SQL}, '', 'g')) AS brand, "
-    + ", ".join(f"coalesce(c.{n}, m.{n}) AS {n}" for n in schema.NUTRIENTS)
-    + " FROM complete c, medians m),\n"
-    "enriched_products AS (SELECT *, "
-    "CASE WHEN carbohydrates_value > 0 THEN sugars_value / carbohydrates_value ELSE 0.0 END AS sugar_to_carb_ratio, "
-    "CASE WHEN energy_kcal_value <= 300 THEN 'Low' WHEN energy_kcal_value <= 500 THEN 'Moderate' "
-    "WHEN energy_kcal_value > 500 THEN 'High' END AS calorie_category, "
-    "CASE WHEN sugars_value <= 20 THEN 'Low Sugar' WHEN sugars_value <= 40 THEN 'Moderate Sugar' "
-    "WHEN sugars_value > 40 THEN 'High Sugar' END AS sugar_category, "
-    "CASE WHEN nova_group = 4 THEN 'Yes' ELSE 'No' END AS is_ultra_processed FROM clean_products),\n"
-    "product_info AS (SELECT product_code, product_name, brand FROM enriched_products),\n"
-    "nutrient_info AS (SELECT product_code, " + ", ".join(schema.NUTRIENTS) + " FROM enriched_products),\n"
-    "derived_metrics AS (SELECT product_code, " + ", ".join(schema.METRICS) + " FROM enriched_products)"
-)
+def _median_sql(c: str, group_cols: Sequence[str]) -> str:
+    part = f"PARTITION BY {', '.join(group_cols)} " if group_cols else ""
+    keys = "".join(f"{g}, " for g in group_cols)
+    return (
+        f"SELECT {keys}avg(v) AS {c} FROM (SELECT {keys}{c} AS v, row_number() OVER ({part}ORDER BY {c}) AS r, "
+        f"count(*) OVER ({part[:-1] if part else ''}) AS n FROM complete WHERE {c} IS NOT NULL) "
+        f"WHERE r IN ((n + 1) // 2, (n + 2) // 2) GROUP BY ALL"
+    )
+
+
+def clean_ctes_sql(
+    source: str = "product_rows",
+    order_by: str = "ingest_seq",
+    group_cols: Sequence[str] = (),
+    numbers_are_text: bool = True,
+) -> str:
+    """Reference SQL (DuckDB) CTEs of steps 1-6 over ``source`` (columns product_code, product_name,
+    brands and the 13 nutrients), defining clean_products, enriched_products and the three tables."""
+    g = list(group_cols)
+    keys = "".join(f"{c}, " for c in g)
+    part = ", ".join(g + ["product_code"])
+    parse = (lambda c: _NUMBER_SQL.format(c=c)) if numbers_are_text else (lambda c: f"CAST({c} AS DOUBLE)")
+    if g:
+        groups = f"groups AS (SELECT DISTINCT {', '.join(g)} FROM complete)"
+        medians = groups + ",\n" + "medians AS (SELECT * FROM groups " + " ".join(
+            f"LEFT JOIN ({_median_sql(c, g)}) USING ({', '.join(g)})" for c in schema.NUTRIENTS
+        ) + ")"
+        join = f"complete c LEFT JOIN medians m USING ({', '.join(g)})"
+    else:
+        medians = "medians AS (SELECT " + ", ".join(
+            f"(SELECT {c} FROM ({_median_sql(c, g)})) AS {c}" for c in schema.NUTRIENTS
+        ) + ")"
+        join = "complete c, medians m"
+    return (
+        f"firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY {order_by}) AS rn "
+        f"FROM {source} WHERE product_code IS NOT NULL) WHERE rn = 1),\n"
+        f"typed AS (SELECT {keys}product_code, product_name, brands, "
+        + ", ".join(f"{parse(c)} AS {c}" for c in schema.NUTRIENTS)
+        + " FROM firsts),\n"
+        "complete AS (SELECT * FROM typed WHERE product_name IS NOT NULL AND brands IS NOT NULL),\n"
+        + medians + ",\n"
+        f"clean_products AS (SELECT {''.join(f'c.{k}, ' for k in g)}c.product_code, c.product_name, "
+        f"lower(regexp_replace(split_part(c.brands, ',', 1), {_EDGE_SPACE_SQL}, '', 'g')) AS brand, "
+        + ", ".join(f"coalesce(c.{n}, m.{n}) AS {n}" for n in schema.NUTRIENTS)
+        + f" FROM {join}),\n"
+        "enriched_products AS (SELECT *, "
+        "CASE WHEN carbohydrates_value > 0 THEN sugars_value / carbohydrates_value ELSE 0.0 END AS sugar_to_carb_ratio, "
+        "CASE WHEN energy_kcal_value <= 300 THEN 'Low' WHEN energy_kcal_value <= 500 THEN 'Moderate' "
+        "WHEN energy_kcal_value > 500 THEN 'High' END AS calorie_category, "
+        "CASE WHEN sugars_value <= 20 THEN 'Low Sugar' WHEN sugars_value <= 40 THEN 'Moderate Sugar' "
+        "WHEN sugars_value > 40 THEN 'High Sugar' END AS sugar_category, "
+        "CASE WHEN nova_group = 4 THEN 'Yes' ELSE 'No' END AS is_ultra_processed FROM clean_products),\n"
+        f"product_info AS (SELECT {keys}product_code, product_name, brand FROM enriched_products),\n"
+        f"nutrient_info AS (SELECT {keys}product_code, " + ", ".join(schema.NUTRIENTS) + " FROM enriched_products),\n"
+        f"derived_metrics AS (SELECT {keys}product_code, " + ", ".join(schema.METRICS) + " FROM enriched_products)"
+    )
+
 
+CLEAN_PRODUCTS_CTES_SQL = clean_ctes_sql()
 CLEAN_PRODUCTS_SQL = "SELECT * FROM clean_products"
 ENRICHED_PRODUCTS_SQL = "SELECT * FROM enriched_products"
 
@@ -143,4 +173,7 @@ ENRICHED_PRODUCTS_SQL = "SELECT * FROM enriched_products"
 def with_catalogue_ctes(body_sql: str) -> str:
     """Prefix a query over clean_products, enriched_products, product_info, nutrient_info or
     derived_metrics with the reference pipeline, so it runs over a ``product_rows`` view."""
-    return f"WITH {CLEAN_PRODUCTS_CTES_SQL}\n{body_sql}"
+    body = body_sql.lstrip()
+    if body[:5].upper() == "WITH ":
+        return f"WITH {CLEAN_PRODUCTS_CTES_SQL},\n{body[5:]}"
+    return f"WITH {CLEAN_PRODUCTS_CTES_SQL}\n{body}"

@@ -124,3 +124,60 @@ CARBS_VS_SUGARS_SQL = (
 def nutrient_correlations(e: DataFrame) -> DataFrame:
     """4 x 4 Pearson matrix of energy, sugars, fat and carbohydrates as 16 rows."""
     return correlation_matrix(e, CORRELATED_NUTRIENTS)
+
+
+def null_profile_sql(columns) -> str:
+    """Reference SQL of ``null_profile`` over ``enriched_products``."""
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM enriched_products"
+        for c in columns
+    )
+
+
+def histogram_sql(column: str, bins: int = 30) -> str:
+    """Reference SQL of ``equal_width_histogram`` over ``enriched_products`` (same edge arithmetic)."""
+    return (
+        f"WITH v AS (SELECT {column} AS x FROM enriched_products WHERE {column} IS NOT NULL), "
+        "r0 AS (SELECT min(x) AS a, max(x) AS b FROM v HAVING count(*) > 0), "
+        "r AS (SELECT CASE WHEN a = b THEN a - 0.5 ELSE a END AS lo, CASE WHEN a = b THEN b + 0.5 ELSE b END AS hi FROM r0), "
+        f"w AS (SELECT lo, (hi - lo) / {bins} AS width FROM r), "
+        f"g AS (SELECT x, lo, width, least(greatest(floor((x - lo) / width), 0), {bins - 1}) AS guess FROM v, w), "
+        "b AS (SELECT CAST(CASE WHEN x < lo + guess * width AND guess > 0 THEN guess - 1 "
+        f"WHEN x >= lo + (guess + 1) * width AND guess < {bins - 1} THEN guess + 1 ELSE guess END AS INTEGER) AS bin FROM g), "
+        "c AS (SELECT bin, count(*) AS n FROM b GROUP BY bin) "
+        "SELECT CAST(i AS INTEGER) AS bin, lo + i * width AS lower_edge, lo + (i + 1) * width AS upper_edge, "
+        f"coalesce(c.n, 0) AS product_count FROM w, range({bins}) t(i) LEFT JOIN c ON c.bin = i"
+    )
+
+
+CALORIE_HISTOGRAM_SQL = histogram_sql("energy_kcal_value")
+RATIO_HISTOGRAM_SQL = histogram_sql("sugar_to_carb_ratio")
+
+CALORIE_BOX_STATS_SQL = (
+    "WITH v AS (SELECT calorie_category, energy_kcal_value AS x FROM enriched_products "
+    "WHERE calorie_category IS NOT NULL AND energy_kcal_value IS NOT NULL), "
+    "q AS (SELECT calorie_category, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, "
+    "quantile_cont(x, 0.75) AS q3 FROM v GROUP BY calorie_category) "
+    "SELECT calorie_category, q1, median, q3, min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS whisker_low, "
+    "max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS whisker_high, "
+    "count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS outlier_count "
+    "FROM v JOIN q USING (calorie_category) GROUP BY calorie_category, q1, median, q3"
+)
+
+
+def correlations_sql(columns=CORRELATED_NUTRIENTS) -> str:
+    """Reference SQL of ``nutrient_correlations`` over ``enriched_products``."""
+    parts = []
+    for x in columns:
+        for y in columns:
+            if x == y:
+                value = f"CASE WHEN var_pop({x}) > 0 THEN 1.0 END"
+            else:
+                value = f"CASE WHEN isnan(corr({x}, {y})) THEN NULL ELSE corr({x}, {y}) END"
+            parts.append(
+                f"SELECT '{x}' AS column_x, '{y}' AS column_y, {value} AS correlation FROM enriched_products"
+            )
+    return " UNION ALL ".join(parts)
+
+
+NUTRIENT_CORRELATIONS_SQL = correlations_sql()

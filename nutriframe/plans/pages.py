@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutriframe import schema
-from nutriframe.plans.enrich import clean, enrich
-from nutriframe.sources.api_pages import flatten_products, quarantine, with_products
+from nutriframe.plans.enrich import clean, clean_ctes_sql, enrich
+from nutriframe.sources.api_pages import (
+    USABLE_SQL,
+    flatten_products,
+    flattened_products_sql,
+    quarantine,
+    with_products,
+)
 from nutriframe.sources.tables import write_tables
 
 # Products arrive in this order: landing time of fetch, then landing, then list position.
@@ -73,3 +79,23 @@ def run_completeness(pages: DataFrame) -> DataFrame:
         (F.sum("landings") - F.count(F.lit(1))).alias("repeated_landings"),
         F.coalesce(F.sum(F.when(F.col("usable"), F.col("n_products"))), F.lit(0)).cast("long").alias("product_count"),
     )
+
+
+# Reference SQL (DuckDB) over a view ``api_pages``.
+def build_product_tables_sql() -> str:
+    """The enriched rows of the batch build: flattened products, first in arrival order per code wins."""
+    source = f"({flattened_products_sql('fetched_at, ')})"
+    ctes = clean_ctes_sql(source=source, order_by="fetched_at, landing_id, position", numbers_are_text=False)
+    return f"WITH {ctes}\nSELECT * FROM enriched_products"
+
+
+RUN_COMPLETENESS_SQL = (
+    "WITH marked AS (SELECT run_id, category, page, landing_id, (" + USABLE_SQL + ") "
+    "AS usable FROM api_pages), counted AS (SELECT m.*, CASE WHEN usable THEN json_array_length(a.body, '$.products') "
+    "END AS n FROM marked m JOIN api_pages a USING (landing_id)), per_page AS (SELECT run_id, page, count(*) AS "
+    "landings, bool_or(usable) AS usable, arg_min(n, landing_id) FILTER (WHERE usable) AS n, min(category) AS category "
+    "FROM counted GROUP BY run_id, page) SELECT run_id, min(category) AS category, max(page) AS max_page, "
+    "count(*) FILTER (WHERE usable) AS usable_pages, max(page) - count(*) FILTER (WHERE usable) AS missing_pages, "
+    "sum(landings) - count(*) AS repeated_landings, CAST(coalesce(sum(n) FILTER (WHERE usable), 0) AS BIGINT) "
+    "AS product_count FROM per_page GROUP BY run_id"
+)

@@ -108,3 +108,17 @@ LATE_ARRIVALS_REPORT_SQL = (
     "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM product_rows) "
     "WHERE epoch_us(fetched_at) < epoch_us(prior_max) - 7200000000"
 )
+
+
+def raw_quality_profile_sql() -> str:
+    """Reference SQL of ``raw_quality_profile`` over ``product_rows``."""
+    rule = "'^\\s*[+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?\\s*$'"
+    parts = []
+    for c in schema.NUTRIENTS:
+        number = f"(regexp_matches({c}, {rule}) AND isfinite(TRY_CAST(trim({c}, ' \t\n\r\x0b\x0c') AS DOUBLE)))"
+        parts.append(
+            f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+            f"count(*) FILTER (WHERE {number}) AS number_count, "
+            f"count({c}) - count(*) FILTER (WHERE {number}) AS bad_count FROM product_rows"
+        )
+    return " UNION ALL ".join(parts)

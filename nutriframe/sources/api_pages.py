@@ -86,3 +86,54 @@ def flatten_products(pages: DataFrame, keep: tuple[str, ...] = ("landing_id",))
         _json_string(e, "$.brands").alias("brands"),
         *nutrients,
     )
+
+
+# Reference SQL (DuckDB) over a view ``api_pages``: usable landings, quarantine and flattened products.
+USABLE_SQL = (
+    "status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' "
+    "AND coalesce(json_type(body, '$.products') = 'ARRAY', false) ELSE false END"
+)
+
+QUARANTINE_SQL = (
+    "SELECT landing_id, run_id, page, status, CASE WHEN status <> 200 THEN 'status' "
+    "WHEN NOT json_valid(body) THEN 'unparsable' WHEN json_type(body) <> 'OBJECT' THEN 'unparsable' "
+    "WHEN json_type(body, '$.products') IS DISTINCT FROM 'ARRAY' THEN 'no_products' END AS reason "
+    "FROM api_pages WHERE reason IS NOT NULL"
+)
+
+
+def _sql_string(path: str) -> str:
+    return f"CASE WHEN json_type(e, '{path}') = 'VARCHAR' THEN json_extract_string(e, '{path}') END"
+
+
+def _sql_number(path: str) -> str:
+    text = f"json_extract_string(e, '{path}')"
+    rule = (
+        f"CASE WHEN isfinite(TRY_CAST(regexp_extract({text}, "
+        "'^\\s*([+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\\s*$', 1) AS DOUBLE)) "
+        f"THEN TRY_CAST(regexp_extract({text}, '^\\s*([+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\\s*$', 1) "
+        "AS DOUBLE) END"
+    )
+    number = f"CASE WHEN isfinite(CAST(json_extract(e, '{path}') AS DOUBLE)) THEN CAST(json_extract(e, '{path}') AS DOUBLE) END"
+    return (
+        f"CASE WHEN json_type(e, '{path}') = 'VARCHAR' THEN {rule} "
+        f"WHEN json_type(e, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN {number} END"
+    )
+
+
+def flattened_products_sql(extra: str = "") -> str:
+    """Reference SQL of ``flatten_products``; ``extra`` adds landing columns (for example 'fetched_at, ')."""
+    nutrients = ", ".join(
+        f"{_sql_number(f'$.nutriments.\"{key}\"')} AS {name}"
+        for key, name in zip(schema.NUTRIENT_JSON_KEYS, schema.NUTRIENTS)
+    )
+    return (
+        f"SELECT landing_id, {extra}CAST(position AS INTEGER) AS position, {_sql_string('$.code')} AS product_code, "
+        f"{_sql_string('$.product_name')} AS product_name, {_sql_string('$.brands')} AS brands, {nutrients} "
+        f"FROM (SELECT landing_id, {extra}position, json_extract(body, '$.products[' || position || ']') AS e "
+        f"FROM (SELECT landing_id, {extra}body, unnest(range(CAST(json_array_length(body, '$.products') AS BIGINT))) AS position "
+        f"FROM api_pages WHERE {USABLE_SQL}))"
+    )
+
+
+INGESTED_PRODUCTS_SQL = flattened_products_sql()

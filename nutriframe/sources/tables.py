@@ -133,3 +133,10 @@ def read_tables(spark: SparkSession, root: str, snapshot: int | None = None) ->
         raise FileNotFoundError(f"no committed catalogue tables under {root}")
     frames = [spark.read.parquet(f"{root}/{name}/snapshot={snapshot}") for name in TABLE_NAMES]
     return CatalogueTables(*frames)
+
+
+# Reference SQL of the row counts a write reports, over the catalogue CTEs.
+WRITTEN_ROW_COUNTS_SQL = (
+    "SELECT 'product_info' AS table_name, count(*) AS row_count FROM product_info UNION ALL "
+    "SELECT 'nutrient_info', count(*) FROM nutrient_info UNION ALL SELECT 'derived_metrics', count(*) FROM derived_metrics"
+)

@@ -84,3 +84,9 @@ def rows_per_hour(rows: DataFrame) -> DataFrame:
     return rows.groupBy(F.window("fetched_at", "1 hour").start.alias("window_start"), "category").agg(
         F.count(F.lit(1)).alias("row_count"), F.count_distinct("product_code").alias("distinct_codes")
     )
+
+
+ROWS_PER_HOUR_SQL = (
+    "SELECT date_trunc('hour', fetched_at) AS window_start, category, count(*) AS row_count, "
+    "count(DISTINCT product_code) AS distinct_codes FROM product_rows GROUP BY ALL"
+)

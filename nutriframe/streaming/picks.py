@@ -51,3 +51,9 @@ def filter_pick_counts(picks: DataFrame) -> DataFrame:
     return picks.groupBy(F.window("picked_at", "1 hour").start.alias("window_start"), "calorie_category").agg(
         F.count(F.lit(1)).alias("picks")
     )
+
+
+FILTER_PICK_COUNTS_SQL = (
+    "SELECT date_trunc('hour', picked_at) AS window_start, calorie_category, count(*) AS picks "
+    "FROM filter_picks GROUP BY ALL"
+)
