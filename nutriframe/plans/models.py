@@ -45,6 +45,11 @@ def products_with_delivered_nova(rows: DataFrame) -> DataFrame:
     return add_health_metrics(impute_medians(complete, schema.NUTRIENTS))
 
 
+def _model_input(products: DataFrame) -> DataFrame:
+    # After median imputation only a column without any delivered value is still null; it carries no signal.
+    return products.fillna(0.0, subset=list(NOVA_FEATURES))
+
+
 def _features(columns) -> list:
     return [
         VectorAssembler(inputCols=list(columns), outputCol="_raw_features", handleInvalid="keep"),
@@ -59,6 +64,7 @@ def ultra_processed_classifier(products: DataFrame, seed: int = 7) -> DataFrame:
     delivered (label: group 4). Returns the products whose group was imputed,
     with the model's probability and flag next to the flag the median fill gave.
     """
+    products = _model_input(products)
     labelled = products.where("nova_delivered").withColumn(
         "label", (F.col("nova_group") == schema.ULTRA_PROCESSED_NOVA_GROUP).cast("double")
     )
@@ -81,6 +87,7 @@ def nova_group_imputer(products: DataFrame) -> DataFrame:
     nova_source ('delivered' or 'predicted') and the median the plain
     cleaning would have used.
     """
+    products = _model_input(products)
     labelled = products.where(F.col("nova_delivered") & F.col("nova_group").isin(1.0, 2.0, 3.0, 4.0)).withColumn(
         "label", F.col("nova_group") - 1.0
     )
