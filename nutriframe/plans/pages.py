@@ -61,7 +61,7 @@ def run_completeness(pages: DataFrame) -> DataFrame:
         "page",
         "landing_id",
         F.col("reason").isNull().alias("usable"),
-        F.size("products").alias("n_products"),
+        "n_products",
     )
     per_page = marked.groupBy("run_id", "page").agg(
         F.count(F.lit(1)).alias("landings"),

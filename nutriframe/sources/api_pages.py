@@ -15,9 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nutriframe import schema
-from nutriframe.functions import finite, parse_number
+from nutriframe.functions import parse_number
 
+# Fast path: the product list as structs. Identity fields stay VARIANT so a non-string JSON value can be
+# told apart from a string; the nutrient bag is read as text, JSON numbers included.
+PRODUCT_FIELDS = "code: variant, product_name: variant, brands: variant, nutriments: map<string, string>"
+LISTING_SCHEMA = f"products array<struct<{PRODUCT_FIELDS}>>, _corrupt_record string"
+# Slow path, for bodies the fast path cannot type (for example a list element that is not an object).
 ENVELOPE_SCHEMA = "products variant, _corrupt_record string"
+_CORRUPT = {"columnNameOfCorruptRecord": "_corrupt_record"}
 
 # Quarantine reasons, in the order they are tested.
 REASON_STATUS = "status"
@@ -25,22 +31,46 @@ REASON_UNPARSABLE = "unparsable"
 REASON_NO_PRODUCTS = "no_products"
 
 
+def _parsed(pages: DataFrame) -> DataFrame:
+    """Add ``_fast`` (struct-layout parse), ``_fast_ok`` and, only where that layout failed, ``_slow``."""
+    fast = pages.withColumn("_fast", F.from_json(F.col("body"), LISTING_SCHEMA, _CORRUPT))
+    fast_ok = F.col("_fast").isNotNull() & F.col("_fast._corrupt_record").isNull()
+    fast = fast.withColumn("_fast_ok", fast_ok)
+    retry = (F.col("status") == 200) & ~F.col("_fast_ok") & F.col("_fast").isNotNull()
+    return fast.withColumn("_slow", F.when(retry, F.from_json(F.col("body"), ENVELOPE_SCHEMA, _CORRUPT)))
+
+
+def _slow_list(slow: Column) -> Column:
+    ok = slow.isNotNull() & slow["_corrupt_record"].isNull()
+    return F.when(ok, F.try_variant_get(slow["products"], "$", "array<variant>"))
+
+
 def with_products(pages: DataFrame) -> DataFrame:
-    """Add ``products`` (the product list as array<variant>, null when unusable) and ``reason``.
+    """Add ``n_products`` (length of the product list, null when unusable) and ``reason``.
 
     ``reason`` is null for a usable landing, else 'status' (status is not
     200), 'unparsable' (the body is not a complete JSON object) or
     'no_products' (products missing, null or not a list).
+
+    Bodies are parsed once with the struct layout. Only bodies that layout
+    rejects are parsed again with a VARIANT envelope, which decides between
+    'unparsable' and 'no_products' and can still read odd product lists.
     """
-    doc = F.from_json(F.col("body"), ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    parsed = pages.withColumn("_doc", doc)
-    products = F.try_variant_get(F.col("_doc.products"), "$", "array<variant>")
+    parsed = _parsed(pages)
+    slow_ok = F.col("_slow").isNotNull() & F.col("_slow._corrupt_record").isNull()
+    n = F.when(F.col("_fast_ok"), F.size("_fast.products")).when(slow_ok, F.size(_slow_list(F.col("_slow"))))
+    n = F.when(n >= 0, n)
     reason = (
         F.when(F.col("status") != 200, F.lit(REASON_STATUS))
-        .when(F.col("_doc").isNull() | F.col("_doc._corrupt_record").isNotNull(), F.lit(REASON_UNPARSABLE))
-        .when(products.isNull(), F.lit(REASON_NO_PRODUCTS))
+        .when(~F.col("_fast_ok") & ~slow_ok, F.lit(REASON_UNPARSABLE))
+        .when(n.isNull(), F.lit(REASON_NO_PRODUCTS))
+    )
+    return (
+        parsed.withColumn("n_products", n)
+        .withColumn("reason", reason)
+        .withColumn("n_products", F.when(F.col("reason").isNull(), F.col("n_products")))
+        .drop("_fast", "_fast_ok", "_slow")
     )
-    return parsed.withColumn("products", products).withColumn("reason", reason).drop("_doc")
 
 
 def quarantine(pages: DataFrame) -> DataFrame:
@@ -50,17 +80,12 @@ def quarantine(pages: DataFrame) -> DataFrame:
     )
 
 
-def _json_string(element: Column, path: str) -> Column:
-    value = F.try_variant_get(element, path, "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+def _json_string(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
-def _json_number(element: Column, path: str) -> Column:
-    value = F.try_variant_get(element, path, "variant")
-    kind = F.schema_of_variant(value)
-    return F.when(kind == "STRING", parse_number(F.try_variant_get(value, "$", "string"))).when(
-        kind != "BOOLEAN", finite(F.try_variant_get(value, "$", "double"))
-    )
+def _variant_number(element: Column, path: str) -> Column:
+    return parse_number(F.try_variant_get(element, path, "string"))
 
 
 def flatten_products(pages: DataFrame, keep: tuple[str, ...] = ("landing_id",)) -> DataFrame:
@@ -70,22 +95,37 @@ def flatten_products(pages: DataFrame, keep: tuple[str, ...] = ("landing_id",))
     the list), product_code, product_name, brands (JSON strings as decoded,
     else null) and the 13 nutrients as doubles (JSON number, or string by the
     number rule, else null; other nutrient keys are ignored).
+
+    Landings the struct layout reads are flattened from it in generated code;
+    the few it cannot type go through the VARIANT path, and the two are unioned.
     """
-    usable = with_products(pages).where(F.col("reason").isNull())
-    exploded = usable.select(*keep, F.posexplode("products").alias("position", "_e"))
+    parsed = _parsed(pages.where(F.col("status") == 200))
+    fast = parsed.where(F.col("_fast_ok")).select(*keep, F.posexplode("_fast.products").alias("position", "_e"))
+    bag = F.col("_e.nutriments")
+    fast_rows = fast.select(
+        *keep,
+        F.col("position").cast("int").alias("position"),
+        _json_string(F.col("_e.code")).alias("product_code"),
+        _json_string(F.col("_e.product_name")).alias("product_name"),
+        _json_string(F.col("_e.brands")).alias("brands"),
+        *[parse_number(bag[key]).alias(name) for key, name in zip(schema.NUTRIENT_JSON_KEYS, schema.NUTRIENTS)],
+    )
+    slow = parsed.where(~F.col("_fast_ok")).select(
+        *keep, F.posexplode(_slow_list(F.col("_slow"))).alias("position", "_e")
+    )
     e = F.col("_e")
-    nutrients = [
-        _json_number(e, f"$.nutriments['{key}']").alias(name)
-        for key, name in zip(schema.NUTRIENT_JSON_KEYS, schema.NUTRIENTS)
-    ]
-    return exploded.select(
+    slow_rows = slow.select(
         *keep,
         F.col("position").cast("int").alias("position"),
-        _json_string(e, "$.code").alias("product_code"),
-        _json_string(e, "$.product_name").alias("product_name"),
-        _json_string(e, "$.brands").alias("brands"),
-        *nutrients,
+        _json_string(F.try_variant_get(e, "$.code", "variant")).alias("product_code"),
+        _json_string(F.try_variant_get(e, "$.product_name", "variant")).alias("product_name"),
+        _json_string(F.try_variant_get(e, "$.brands", "variant")).alias("brands"),
+        *[
+            _variant_number(e, f"$.nutriments['{key}']").alias(name)
+            for key, name in zip(schema.NUTRIENT_JSON_KEYS, schema.NUTRIENTS)
+        ],
     )
+    return fast_rows.unionByName(slow_rows)
 
 
 # Reference SQL (DuckDB) over a view ``api_pages``: usable landings, quarantine and flattened products.
