@@ -77,6 +77,16 @@ def enriched_products(spark: SparkSession, data_dir: str) -> DataFrame:
         return _enriched_cache[key]
 
 
+def model_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched products with the delivered-NOVA flag, built once per session and input file."""
+    path = table_path(data_dir, "product_rows")
+    key = ("models",) + _input_key(spark, path)
+    with _lock:
+        if key not in _enriched_cache:
+            _enriched_cache[key] = models.products_with_delivered_nova(read_product_rows(spark, path))
+        return _enriched_cache[key]
+
+
 def clear_cache() -> None:
     """Forget the enriched sets built so far (for example after the input changed in place)."""
     with _lock:
@@ -444,11 +454,11 @@ def energy_from_macros_fit(spark, data_dir):
 
 
 def ultra_processed_classifier(spark, data_dir):
-    return models.ultra_processed_classifier(models.products_with_delivered_nova(product_rows(spark, data_dir)))
+    return models.ultra_processed_classifier(model_products(spark, data_dir))
 
 
 def nova_group_imputer(spark, data_dir):
-    return models.nova_group_imputer(models.products_with_delivered_nova(product_rows(spark, data_dir)))
+    return models.nova_group_imputer(model_products(spark, data_dir))
 
 
 # Streaming

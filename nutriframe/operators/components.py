@@ -47,6 +47,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return neighbours.unionByName(selves).where(F.col("src") != F.col("dst")).distinct()
 
 
+def _signature(edges: DataFrame) -> tuple:
+    """Count and order-free 64-bit hash sum of a distinct edge set: equal signatures mean an unchanged round."""
+    row = edges.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("h")).first()
+    return int(row["n"]), row["h"]
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Map every node to the smallest node of its component.
 
@@ -56,12 +62,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     component.
     """
     current = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
+    signature = _signature(current)
     for _ in range(MAX_ROUNDS):
-        nxt = materialize(_small_star(materialize(_large_star(current))))
-        unchanged = nxt.count() == current.count() and nxt.exceptAll(current).isEmpty()
+        nxt = materialize(_small_star(_large_star(current)))
+        new_signature = _signature(nxt)
         current = nxt
-        if unchanged:
+        if new_signature == signature:
             break
+        signature = new_signature
     # After convergence every edge points from a node to its component's minimum.
     pointers = current.groupBy("src").agg(F.min("dst").alias("component"))
     return (

@@ -68,7 +68,7 @@ def ultra_processed_classifier(products: DataFrame, seed: int = 7) -> DataFrame:
     labelled = products.where("nova_delivered").withColumn(
         "label", (F.col("nova_group") == schema.ULTRA_PROCESSED_NOVA_GROUP).cast("double")
     )
-    model = Pipeline(stages=_features(NOVA_FEATURES) + [LogisticRegression(maxIter=50, regParam=1e-4)]).fit(labelled)
+    model = Pipeline(stages=_features(NOVA_FEATURES) + [LogisticRegression(maxIter=30, regParam=1e-4)]).fit(labelled)
     scored = model.transform(products.where(~F.col("nova_delivered")))
     probability = vector_to_array("probability")[1]
     return scored.select(
@@ -91,7 +91,7 @@ def nova_group_imputer(products: DataFrame) -> DataFrame:
     labelled = products.where(F.col("nova_delivered") & F.col("nova_group").isin(1.0, 2.0, 3.0, 4.0)).withColumn(
         "label", F.col("nova_group") - 1.0
     )
-    classifier = LogisticRegression(maxIter=100, regParam=1e-4, family="multinomial")
+    classifier = LogisticRegression(maxIter=40, regParam=1e-4, family="multinomial")
     model = Pipeline(stages=_features(NOVA_FEATURES) + [classifier]).fit(labelled)
     predicted = model.transform(products).select(
         "product_code",

@@ -91,7 +91,7 @@ def split_by_arrival(rows: DataFrame, fractions: Iterable[float]) -> list[DataFr
     return parts
 
 
-def upsert_product_tables(rows: DataFrame, root: str, fractions: Iterable[float] = (0.5, 0.2, 0.2, 0.1)) -> DataFrame:
+def upsert_product_tables(rows: DataFrame, root: str, fractions: Iterable[float] = (0.6, 0.25, 0.15)) -> DataFrame:
     """Load the feed as an initial load followed by later batches, in ingest_seq order, merging each one."""
     result = None
     for part in split_by_arrival(rows, fractions):
