@@ -66,7 +66,10 @@ def test_untouched_nutrients_stay_null(enriched):
 
 def test_catalogue_answers(enriched):
     t = catalogue_tables(enriched)
-    codes = lambda df: sorted(r["product_code"] for r in df.collect())
+
+    def codes(df):
+        return sorted(r["product_code"] for r in df.collect())
+
     assert codes(catalog.missing_names(t.p)) == ["3002"]
     assert catalog.brand_count(t.p).first()[0] == 3
     assert codes(catalog.code_prefix(t.p)) == ["3001", "3002"]
