@@ -47,10 +47,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return neighbours.unionByName(selves).where(F.col("src") != F.col("dst")).distinct()
 
 
-def _signature(edges: DataFrame) -> tuple:
-    """Count and order-free 64-bit hash sum of a distinct edge set: equal signatures mean an unchanged round."""
-    row = edges.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("h")).first()
-    return int(row["n"]), row["h"]
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every edge already points from a node to its component's root.
+
+    After a small-star step every edge runs from a larger to a smaller node.
+    If, in addition, no node has two outgoing edges and no edge leaves a node
+    that an edge enters, each component is a star around its smallest node,
+    which is exactly the answer. Both tests are exact (no hashing) and cost
+    one aggregation each; the hot centre of a large star is pre-aggregated
+    by the distinct before it is shuffled.
+    """
+    if not edges.groupBy("src").count().where(F.col("count") > 1).isEmpty():
+        return False
+    entered = edges.select(F.col("dst").alias("src")).distinct()
+    return entered.join(edges.select("src"), "src", "left_semi").isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -62,14 +72,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     component.
     """
     current = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
-    signature = _signature(current)
     for _ in range(MAX_ROUNDS):
-        nxt = materialize(_small_star(_large_star(current)))
-        new_signature = _signature(nxt)
-        current = nxt
-        if new_signature == signature:
+        current = materialize(_small_star(_large_star(current)))
+        if _is_star_forest(current):
             break
-        signature = new_signature
+    else:
+        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     # After convergence every edge points from a node to its component's minimum.
     pointers = current.groupBy("src").agg(F.min("dst").alias("component"))
     return (
