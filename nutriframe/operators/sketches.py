@@ -12,9 +12,23 @@ from pyspark.sql import functions as F
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct(df: DataFrame, column: str, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct non-null values of ``column`` (relative standard error ``rsd``)."""
-    return df.agg(F.approx_count_distinct(column, rsd).alias("estimate"))
+# log2 of the HLL register count: relative standard error about 1.04 / sqrt(2 ** 16) = 0.4%.
+HLL_LG_K = 16
+
+
+def approx_distinct(df: DataFrame, column: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """HyperLogLog estimate of the distinct non-null values of ``column`` (relative standard error 1.04 / 2^(lg_k/2)).
+
+    The sketch is one binary aggregation buffer per task (merged in one small
+    final step), and it counts exactly while few values have been seen. Spark's
+    ``approx_count_distinct`` at comparable accuracy would plan one buffer
+    column per register word (thousands) and spend seconds generating code.
+    Values are prefixed before hashing, because the sketch ignores empty
+    strings and '' is a value here.
+    """
+    value = F.concat(F.lit("#"), F.col(column).cast("string"))
+    sketch = F.hll_sketch_agg(value, lg_k)
+    return df.agg(F.hll_sketch_estimate(sketch).alias("estimate"))
 
 
 def approx_quantiles(

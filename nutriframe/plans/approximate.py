@@ -10,7 +10,7 @@ from nutriframe.operators.sketches import QUANTILE_ACCURACY, approx_distinct, he
 
 
 def approx_brand_count(p: DataFrame) -> DataFrame:
-    """Estimated number of distinct brands (HyperLogLog++, 0.5% standard error)."""
+    """Estimated number of distinct brands (HyperLogLog sketch, about 0.4% standard error)."""
     return approx_distinct(p, "brand").select(F.col("estimate").alias("brand_count_estimate"))
 
 

@@ -72,6 +72,20 @@ def test_heavy_hitters_bounds(spark):
         assert exact[item] - bound <= estimate <= exact[item]
 
 
+def test_approx_distinct_counts_empty_text_and_skips_null(spark):
+    from nutriframe.operators.sketches import approx_distinct
+
+    rows = [("",), (None,), ("a",), ("a",), (" a",), ("B",), ("",)] + [(f"x{i}",) for i in range(20000)]
+    df = spark.createDataFrame(rows, "brand string").repartition(5)
+    got = approx_distinct(df, "brand")
+    assert got.schema["estimate"].dataType.simpleString() == "bigint"
+    estimate = got.first()[0]
+    exact = 20004
+    assert abs(estimate - exact) <= 0.02 * exact
+    small = approx_distinct(spark.createDataFrame(rows[:7], "brand string"), "brand").first()[0]
+    assert small == 4
+
+
 def test_approximate_brand_figures(spark, small_dir):
     p = jobs.catalogue(spark, small_dir).p
     exact = brand_count(p).first()[0]
