@@ -21,6 +21,7 @@ from nutriframe.plans import (
     brands,
     catalog,
     categories,
+    consistency,
     dashboard,
     enrich,
     exploration,
@@ -486,3 +487,16 @@ def stream_filter_pick_counts(spark, data_dir):
     return picks_stream.stream_filter_pick_counts(
         spark, stream_source(data_dir, "filter_picks"), f"{out}/updates", f"{out}/_checkpoint"
     )
+
+
+# Consistency checks of the delivered data
+def nutrient_outliers(spark, data_dir):
+    return consistency.nutrient_outliers_of_feed(product_rows(spark, data_dir))
+
+
+def brand_spelling_variants(spark, data_dir):
+    return consistency.brand_spelling_variants(product_rows(spark, data_dir))
+
+
+def category_overlap(spark, data_dir):
+    return consistency.category_overlap(product_rows(spark, data_dir))

@@ -107,6 +107,16 @@ _NUMBER_SQL = (
 _EDGE_SPACE_SQL = "'^[\\s\\pZ\\x{0b}\\x{1c}-\\x{1f}\\x{85}]+|[\\s\\pZ\\x{0b}\\x{1c}-\\x{1f}\\x{85}]+$'"
 
 
+def number_sql(column: str) -> str:
+    """Reference SQL (DuckDB) of the number rule: the double value of ``column``'s text, or NULL."""
+    return _NUMBER_SQL.format(c=column)
+
+
+def normalized_brand_sql(column: str) -> str:
+    """Reference SQL (DuckDB) of the brand rule: first listed brand, stripped of white space, lower case."""
+    return f"lower(regexp_replace(split_part({column}, ',', 1), {_EDGE_SPACE_SQL}, '', 'g'))"
+
+
 def _median_sql(c: str, group_cols: Sequence[str]) -> str:
     part = f"PARTITION BY {', '.join(group_cols)} " if group_cols else ""
     keys = "".join(f"{g}, " for g in group_cols)
