@@ -500,3 +500,7 @@ def brand_spelling_variants(spark, data_dir):
 
 def category_overlap(spark, data_dir):
     return consistency.category_overlap(product_rows(spark, data_dir))
+
+
+def page_products_vs_feed(spark, data_dir):
+    return consistency.page_products_vs_feed(api_pages(spark, data_dir), product_rows(spark, data_dir))

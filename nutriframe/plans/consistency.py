@@ -7,6 +7,8 @@
   folds into one catalogue brand.
 * ``category_overlap``: codes delivered under several categories, and whether
   the first version seen in each category differs after cleaning.
+* ``page_products_vs_feed``: codes a category's landed API pages list that
+  its feed rows lack, and the reverse.
 
 Each check is one projection or two partially aggregated shuffles, so a brand
 or code holding a large share of all rows costs one row per task in an
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from nutriframe import schema
 from nutriframe.functions import normalize_brand, parse_number, primary_brand
 from nutriframe.plans.enrich import complete_first_arrivals, feed_to_raw, normalized_brand_sql, number_sql
+from nutriframe.sources.api_pages import flatten_products, flattened_products_sql
 
 # Nutrients given in grams per 100 g: each lies between 0 and 100.
 MASS_NUTRIENTS = (
@@ -207,6 +210,37 @@ def category_overlap(rows: DataFrame) -> DataFrame:
     )
 
 
+def page_products_vs_feed(pages: DataFrame, rows: DataFrame) -> DataFrame:
+    """Codes of a category seen in only one of the two sources: landed API pages or the feed.
+
+    One row per (category, product_code) with ``seen_in`` ('pages' or 'feed')
+    and ``row_count``, the product elements (on usable landings) or feed rows
+    that carry the code. Codes and categories are compared as delivered;
+    elements or rows without either are left out. Both sources are tagged and
+    unioned into one partially aggregated group-by, so the comparison is a
+    single exchange of at most one row per key and task, with no join.
+    """
+    listed = (
+        flatten_products(pages, keep=("category",))
+        .where(F.col("product_code").isNotNull() & F.col("category").isNotNull())
+        .select("category", "product_code", F.lit(1).alias("in_pages"), F.lit(0).alias("in_feed"))
+    )
+    fed = rows.where(F.col("product_code").isNotNull() & F.col("category").isNotNull()).select(
+        "category", "product_code", F.lit(0).alias("in_pages"), F.lit(1).alias("in_feed")
+    )
+    counts = (
+        listed.unionByName(fed)
+        .groupBy("category", "product_code")
+        .agg(F.sum("in_pages").alias("page_rows"), F.sum("in_feed").alias("feed_rows"))
+    )
+    return counts.where((F.col("page_rows") == 0) | (F.col("feed_rows") == 0)).select(
+        "category",
+        "product_code",
+        F.when(F.col("page_rows") > 0, F.lit("pages")).otherwise(F.lit("feed")).alias("seen_in"),
+        (F.col("page_rows") + F.col("feed_rows")).alias("row_count"),
+    )
+
+
 # Reference SQL (DuckDB) over a view ``product_rows``; tests compare the checks with it.
 BRAND_SPELLING_VARIANTS_SQL = f"""
 SELECT brand, spelling, row_count, spelling_count FROM (
@@ -290,3 +324,18 @@ def _nutrient_outliers_sql() -> str:
 
 # Over the ``complete`` step of the reference cleaning SQL (kept products before imputation).
 NUTRIENT_OUTLIERS_SQL = _nutrient_outliers_sql()
+
+
+# Over views ``api_pages`` and ``product_rows``.
+PAGE_PRODUCTS_VS_FEED_SQL = f"""
+SELECT category, product_code, CASE WHEN page_rows > 0 THEN 'pages' ELSE 'feed' END AS seen_in,
+       page_rows + feed_rows AS row_count
+FROM (SELECT category, product_code, sum(in_pages) AS page_rows, sum(in_feed) AS feed_rows
+      FROM (SELECT category, product_code, 1 AS in_pages, 0 AS in_feed FROM ({flattened_products_sql('category, ')})
+            WHERE product_code IS NOT NULL AND category IS NOT NULL
+            UNION ALL
+            SELECT category, product_code, 0, 1 FROM product_rows
+            WHERE product_code IS NOT NULL AND category IS NOT NULL)
+      GROUP BY category, product_code)
+WHERE page_rows = 0 OR feed_rows = 0
+"""

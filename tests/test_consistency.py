@@ -183,3 +183,42 @@ def test_category_overlap(spark):
         "same": (("biscuits", "chocolates"), 2, 3, False),
         "diff": (("biscuits", "chocolates"), 2, 4, True),
     }
+
+
+def test_page_products_vs_feed(spark):
+    import datetime
+    import json
+
+    t0 = datetime.datetime(2026, 1, 1)
+
+    def body(codes):
+        return json.dumps({"products": [{"code": c, "product_name": "n", "brands": "b"} for c in codes]})
+
+    # Made-up landings: one usable page per category, a 503 whose codes must not count,
+    # a number code (not a text code, so left out) and a page landed twice.
+    landings = [
+        (1, 10, "chocolates", 1, 200, t0, t0, body(["a", "b", "p1"])),
+        (2, 10, "chocolates", 1, 200, t0, t0, body(["a", "b", "p1"])),
+        (3, 11, "biscuits", 1, 200, t0, t0, body(["a"])),
+        (4, 12, "biscuits", 2, 503, t0, t0, body(["f1"])),
+        (5, 12, "biscuits", 3, 200, t0, t0, '{"products": [{"code": 42}]}'),
+    ]
+    pages = spark.createDataFrame(landings, schema.API_PAGES_SCHEMA)
+    feed = _feed(spark, [
+        dict(ingest_seq=1, category="chocolates", product_code="a"),
+        dict(ingest_seq=2, category="chocolates", product_code="b"),
+        dict(ingest_seq=3, category="chocolates", product_code="f2"),
+        dict(ingest_seq=4, category="chocolates", product_code="f2"),
+        dict(ingest_seq=5, category="biscuits", product_code="f1"),
+        dict(ingest_seq=6, category="biscuits", product_code="b"),
+        dict(ingest_seq=7, category=None, product_code="p1"),
+        dict(ingest_seq=8, category="biscuits", product_code=None),
+    ])
+    got = {tuple(r) for r in consistency.page_products_vs_feed(pages, feed).collect()}
+    assert got == {
+        ("chocolates", "p1", "pages", 2),
+        ("chocolates", "f2", "feed", 2),
+        ("biscuits", "a", "pages", 1),
+        ("biscuits", "f1", "feed", 1),
+        ("biscuits", "b", "feed", 1),
+    }
