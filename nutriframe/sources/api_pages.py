@@ -31,8 +31,26 @@ REASON_UNPARSABLE = "unparsable"
 REASON_NO_PRODUCTS = "no_products"
 
 
+def _spread(pages: DataFrame) -> DataFrame:
+    """Landings spread over at least the cluster's default parallelism before their bodies are parsed.
+
+    Parsing costs follow body bytes, not rows, and a table of few large,
+    well-compressed bodies can be a single split, which would parse every
+    body in one task. Such an input is hash-partitioned on the unique
+    landing_id (deterministic when a task is retried); an input that already
+    has enough splits, as any large one does, is left as it is.
+    """
+    if pages.isStreaming:
+        return pages
+    want = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= want:
+        return pages
+    return pages.repartition(want, "landing_id")
+
+
 def _parsed(pages: DataFrame) -> DataFrame:
     """Add ``_fast`` (struct-layout parse), ``_fast_ok`` and, only where that layout failed, ``_slow``."""
+    pages = _spread(pages)
     fast = pages.withColumn("_fast", F.from_json(F.col("body"), LISTING_SCHEMA, _CORRUPT))
     fast_ok = F.col("_fast").isNotNull() & F.col("_fast._corrupt_record").isNull()
     fast = fast.withColumn("_fast_ok", fast_ok)
@@ -88,6 +106,30 @@ def _variant_number(element: Column, path: str) -> Column:
     return parse_number(F.try_variant_get(element, path, "string"))
 
 
+_FLAT_NAMES = ("product_code", "product_name", "brands") + schema.NUTRIENTS
+
+
+def _fast_fields(e: Column) -> list[Column]:
+    """Code, name, brands and the 13 nutrients of a struct-layout element, in the order of ``_FLAT_NAMES``."""
+    bag = e["nutriments"]
+    return [
+        _json_string(e["code"]),
+        _json_string(e["product_name"]),
+        _json_string(e["brands"]),
+        *[parse_number(bag[key]) for key in schema.NUTRIENT_JSON_KEYS],
+    ]
+
+
+def _slow_fields(e: Column) -> list[Column]:
+    """The same fields read from a VARIANT element."""
+    return [
+        _json_string(F.try_variant_get(e, "$.code", "variant")),
+        _json_string(F.try_variant_get(e, "$.product_name", "variant")),
+        _json_string(F.try_variant_get(e, "$.brands", "variant")),
+        *[_variant_number(e, f"$.nutriments['{key}']") for key in schema.NUTRIENT_JSON_KEYS],
+    ]
+
+
 def flatten_products(pages: DataFrame, keep: tuple[str, ...] = ("landing_id",)) -> DataFrame:
     """One row per product element of every usable landing, nothing removed.
 
@@ -96,36 +138,31 @@ def flatten_products(pages: DataFrame, keep: tuple[str, ...] = ("landing_id",))
     else null) and the 13 nutrients as doubles (JSON number, or string by the
     number rule, else null; other nutrient keys are ignored).
 
-    Landings the struct layout reads are flattened from it in generated code;
-    the few it cannot type go through the VARIANT path, and the two are unioned.
+    Each landing contributes either its struct-layout list or, where that
+    layout failed, its VARIANT list; the elements of both are wrapped into
+    one struct type so a single generator explodes them. Every body is
+    therefore parsed once, and no filter on a parsed column exists that the
+    optimizer could push below the spread of the landings into the scan.
     """
     parsed = _parsed(pages.where(F.col("status") == 200))
-    fast = parsed.where(F.col("_fast_ok")).select(*keep, F.posexplode("_fast.products").alias("position", "_e"))
-    bag = F.col("_e.nutriments")
-    fast_rows = fast.select(
-        *keep,
-        F.col("position").cast("int").alias("position"),
-        _json_string(F.col("_e.code")).alias("product_code"),
-        _json_string(F.col("_e.product_name")).alias("product_name"),
-        _json_string(F.col("_e.brands")).alias("brands"),
-        *[parse_number(bag[key]).alias(name) for key, name in zip(schema.NUTRIENT_JSON_KEYS, schema.NUTRIENTS)],
-    )
-    slow = parsed.where(~F.col("_fast_ok")).select(
-        *keep, F.posexplode(_slow_list(F.col("_slow"))).alias("position", "_e")
+    fast_type = parsed.schema["_fast"].dataType["products"].dataType.elementType.simpleString()
+
+    def wrap_fast(e: Column) -> Column:
+        return F.struct(e.alias("f"), F.lit(None).cast("variant").alias("s"))
+
+    def wrap_slow(e: Column) -> Column:
+        return F.struct(F.lit(None).cast(fast_type).alias("f"), e.alias("s"))
+
+    items = F.when(F.col("_fast_ok"), F.transform(F.col("_fast.products"), wrap_fast)).otherwise(
+        F.transform(_slow_list(F.col("_slow")), wrap_slow)
     )
-    e = F.col("_e")
-    slow_rows = slow.select(
+    exploded = parsed.select(*keep, "_fast_ok", F.posexplode(items).alias("position", "_item"))
+    fast, slow = _fast_fields(F.col("_item.f")), _slow_fields(F.col("_item.s"))
+    return exploded.select(
         *keep,
         F.col("position").cast("int").alias("position"),
-        _json_string(F.try_variant_get(e, "$.code", "variant")).alias("product_code"),
-        _json_string(F.try_variant_get(e, "$.product_name", "variant")).alias("product_name"),
-        _json_string(F.try_variant_get(e, "$.brands", "variant")).alias("brands"),
-        *[
-            _variant_number(e, f"$.nutriments['{key}']").alias(name)
-            for key, name in zip(schema.NUTRIENT_JSON_KEYS, schema.NUTRIENTS)
-        ],
+        *[F.when(F.col("_fast_ok"), a).otherwise(b).alias(name) for a, b, name in zip(fast, slow, _FLAT_NAMES)],
     )
-    return fast_rows.unionByName(slow_rows)
 
 
 # Reference SQL (DuckDB) over a view ``api_pages``: usable landings, quarantine and flattened products.
