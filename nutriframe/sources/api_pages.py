@@ -92,9 +92,15 @@ def with_products(pages: DataFrame) -> DataFrame:
 
 
 def quarantine(pages: DataFrame) -> DataFrame:
-    """One row per unusable landing: landing_id, run_id, page, status and the reason."""
-    return with_products(pages).where(F.col("reason").isNotNull()).select(
-        "landing_id", "run_id", "page", "status", "reason"
+    """One row per unusable landing: landing_id, run_id, page, status and the reason.
+
+    The rows are emitted by a generator of zero or one reason per landing,
+    not by a filter: a filter on the reason would be pushed below the
+    projection that parses the body, and every body would be parsed twice.
+    """
+    reasons = F.array_compact(F.array(F.col("reason")))
+    return with_products(pages).select(
+        "landing_id", "run_id", "page", "status", F.explode(reasons).alias("reason")
     )
 
 
