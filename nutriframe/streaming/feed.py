@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nutriframe import schema
 from nutriframe.plans.upsert import merge_batch, stored_enriched
-from nutriframe.streaming.sinks import append_updates, latest_totals
+from nutriframe.streaming.sinks import committed_rows, write_batch_once
 
 
 def _feed(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -40,6 +40,13 @@ def stream_product_tables(
 
 
 HOURLY_ROWS_SCHEMA = "window_start timestamp, category string, row_count bigint, distinct_codes bigint"
+PARTIAL_COUNTS_SCHEMA = "window_start timestamp, category string, product_code string, rows bigint"
+
+
+def _counts_per_code(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(
+        F.window("fetched_at", "1 hour").start.alias("window_start"), "category", "product_code"
+    ).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def stream_rows_per_hour(
@@ -47,19 +54,17 @@ def stream_rows_per_hour(
 ) -> DataFrame:
     """Hourly feed arrivals per category with distinct codes, kept current as the feed streams in.
 
-    The streaming state holds one running count per (hour, category, code),
-    spread over the cluster by key; updated counts are appended to ``out``.
     Rows count in the hour of their own fetched_at however late they arrive,
-    so no watermark drops anything. The hourly figures are the sum of the
-    latest counts and the number of non-null codes per (hour, category).
+    so no watermark may close an hour, and a streaming aggregation would have
+    to keep one state entry per (hour, category, code) forever, about one per
+    input row. Instead each micro-batch is counted on its own per (hour,
+    category, code), a partially aggregated batch job, and stored once in
+    ``out`` (replays are ignored by the reader); the job keeps no state
+    between batches. The hourly figures add up the stored counts when read.
     """
     feed = _feed(spark, source, max_files_per_trigger)
-    per_code = feed.groupBy(
-        F.window("fetched_at", "1 hour").start.alias("window_start"), "category", "product_code"
-    ).agg(F.count(F.lit(1)).alias("rows"))
     query = (
-        per_code.writeStream.outputMode("update")
-        .foreachBatch(append_updates(out))
+        feed.writeStream.foreachBatch(write_batch_once(out, _counts_per_code))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -70,12 +75,9 @@ def stream_rows_per_hour(
 
 def hourly_rows(spark: SparkSession, out: str) -> DataFrame:
     """The current hourly figures from the sink of ``stream_rows_per_hour``."""
-    totals = latest_totals(
-        spark, out, ["window_start", "category", "product_code"], "rows",
-        "window_start timestamp, category string, product_code string, rows bigint",
-    )
-    return totals.groupBy("window_start", "category").agg(
-        F.sum("rows").cast("long").alias("row_count"), F.count("product_code").alias("distinct_codes")
+    partials = committed_rows(spark, out, PARTIAL_COUNTS_SCHEMA)
+    return partials.groupBy("window_start", "category").agg(
+        F.sum("rows").cast("long").alias("row_count"), F.count_distinct("product_code").alias("distinct_codes")
     )
 
 

@@ -92,3 +92,19 @@ def test_stream_hourly_counts_restart(spark, small_dir, scratch_dir, which):
 
 def test_schema_of_stream_outputs(spark):
     assert schema.FEED_SCHEMA.fieldNames()[0] == "ingest_seq"
+
+
+def test_replayed_micro_batch_is_stored_once(spark, scratch_dir):
+    from nutriframe.streaming.sinks import committed_rows, write_batch_once
+
+    out = os.path.join(scratch_dir, "once")
+    schema_ddl = "k string, n bigint"
+    write = write_batch_once(out)
+    first = spark.createDataFrame([("a", 1), ("b", 2)], schema_ddl)
+    second = spark.createDataFrame([("a", 5)], schema_ddl)
+    write(first, 0)
+    write(first, 0)  # the same batch again, as after a restart before the checkpoint was committed
+    write(second, 1)
+    got = sorted(tuple(r) for r in committed_rows(spark, out, schema_ddl).collect())
+    assert got == [("a", 1), ("a", 5), ("b", 2)]
+    assert committed_rows(spark, os.path.join(scratch_dir, "nothing"), schema_ddl).count() == 0
