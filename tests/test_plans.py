@@ -49,3 +49,15 @@ def test_catalogue_joins_reuse_the_code_partitioning(spark, small_dir):
 def test_prefix_filter_on_stored_column(spark, small_dir):
     p = jobs.catalogue(spark, small_dir).p
     assert catalog.code_prefix(p).where(~F.col("product_code").startswith("3")).count() == 0
+
+
+def test_landed_bodies_are_parsed_once(spark, small_dir):
+    from nutriframe.sources.api_pages import flatten_products, quarantine
+    from nutriframe.sources.feed import read_api_pages
+
+    pages = read_api_pages(spark, table_path(small_dir, "api_pages"))
+    for df in (flatten_products(pages), quarantine(pages)):
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        # One struct-layout parse per body, and no filter holding a parse that could run in the scan.
+        assert plan.count("from_json(StructField(products,ArrayType") == 1
+        assert not any("Filter" in line and "from_json" in line for line in plan.splitlines())
