@@ -126,7 +126,7 @@ def nutrient_outliers(complete: DataFrame) -> DataFrame:
 
     ``complete`` holds the kept products before imputation (first arrival per
     code, nutrients as numbers, incomplete rows dropped), so only delivered
-    values are judged: an imputed median never raises or hides a finding.
+    values are checked: an imputed median never raises or hides a finding.
     ``bound`` is the limit or the value the observed figure is compared with
     (the whole for a part, the expected kJ, the macronutrient estimate), null
     for range rules. A per-row projection: no shuffle beyond the cleaning.

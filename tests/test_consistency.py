@@ -120,7 +120,7 @@ def _feed(spark, rows):
     return spark.createDataFrame(full, ddl)
 
 
-def test_nutrient_outliers_judge_first_delivered_values(spark):
+def test_nutrient_outliers_check_first_delivered_values(spark):
     # Made-up feed rows: the first copy of a code decides, text is parsed by the number rule,
     # a code whose first copy has no name is dropped, and a missing value is not imputed.
     rows = [
