@@ -10,7 +10,7 @@
 * ``page_products_vs_feed``: codes a category's landed API pages list that
   its feed rows lack, and the reverse.
 
-Each check is one projection or two partially aggregated shuffles, so a brand
+Each check is a projection or at most two partially aggregated shuffles, so a brand
 or code holding a large share of all rows costs one row per task in an
 exchange, never a whole group in one task.
 """
@@ -183,8 +183,8 @@ def category_overlap(rows: DataFrame) -> DataFrame:
     One row per code: the sorted ``categories``, their number, the feed rows
     under them, and ``versions_differ``: whether the first version of the
     code in each category (smallest ingest_seq), after the number and brand
-    rules, differs between categories, which is when a per-category build
-    and the catalogue build disagree about the product. Rows without code or
+    rules, differs between categories, which is when the per-category
+    builds disagree with each other about the product. Rows without code or
     category are left out. The first pass is partially aggregated per (code,
     category); the second sees at most one row per category and code.
     """
