@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nutriframe.config import materialize
+
 # Rank accuracy of percentile_approx: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -68,7 +70,9 @@ def heavy_hitters(df: DataFrame, column: str, counters: int = 2000) -> DataFrame
     """
     schema = f"item {df.schema[column].dataType.simpleString()}, count long"
     partial = df.select(column).mapInPandas(lambda it: _misra_gries(it, column, counters), schema)
-    merged = partial.groupBy("item").agg(F.sum("count").alias("count"))
+    # Checkpointed (at most ``counters`` rows per task) so the Python pass over the input runs once,
+    # although both the cut and the result read the merged summary.
+    merged = materialize(partial.groupBy("item").agg(F.sum("count").alias("count")))
     cut_row = merged.orderBy(F.desc("count")).limit(counters + 1).agg(
         F.min("count").alias("cut"), F.count(F.lit(1)).alias("n")
     ).first()
