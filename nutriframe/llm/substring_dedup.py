@@ -16,7 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 # Share of words at which a chunk begins, as a bound on the 16-bit hash.
 CUT_BELOW = int(0.2 * 65536)
@@ -156,6 +156,6 @@ def deduplicated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("first", "words")).alias("marks"))
     )
-    run = StructType().add("first", "int").add("words", "int")
+    run = StructType().add("first", IntegerType()).add("words", IntegerType())
     result = StructType([rows.schema["doc_id"], rows.schema["others"], rows.schema["text"]]).add("removed", ArrayType(run))
     return rows.join(marks, "doc_id", "left").mapInArrow(_delete(min_words), result)
