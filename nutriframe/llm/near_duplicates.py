@@ -106,11 +106,11 @@ def _full_sets(shingle_words: int):
 
 
 def _prefix_lists(classes: DataFrame, percent: int, sketch_size: int) -> DataFrame:
-    """Inverted lists: ``value, node, position, before``.
+    """Inverted lists: ``value, node, alone, before``.
 
-    ``position`` is the value's place among the class's retained values from
-    the rarest on, ``before`` the shared values ahead of it. Values that only
-    one class retains take their places but build no list.
+    ``alone`` counts the retained values that no other class has, ``before``
+    holds the shared ones that are rarer than ``value``. Values that only one
+    class retains take up its prefix but build no list.
     """
     n = F.col("n_shingles")
     exact = F.floor(n * (100 - percent) / 100) + F.greatest(F.lit(0), F.floor(n * 100 / percent) - sketch_size)
@@ -129,7 +129,7 @@ def _prefix_lists(classes: DataFrame, percent: int, sketch_size: int) -> DataFra
         ordered.select("node", "alone", "allowed", F.col("common.value").alias("values"), F.posexplode("common.value"))
         .withColumn("position", F.col("pos") + F.col("alone"))
         .where("position <= allowed")
-        .select(F.col("col").alias("value"), "node", "position", F.slice("values", 1, F.col("pos")).alias("before"))
+        .select(F.col("col").alias("value"), "node", "alone", F.slice("values", 1, F.col("pos")).alias("before"))
     )
 
 
@@ -174,10 +174,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _central_pairs(lists: DataFrame) -> DataFrame:
-    """Every list member with the members that hold the fewest rarer values."""
-    order = Window.partitionBy("value").orderBy("position", "node")
+    """Every list member with the members that have the fewest values of their own.
+
+    That order belongs to the classes, not to a list, so all lists of a family
+    of copies agree on its centres and give the same pairs.
+    """
+    order = Window.partitionBy("value").orderBy("alone", "node")
     central = (
-        lists.select("value", "position", "node").withColumn("place", F.row_number().over(order))
+        lists.select("value", "alone", "node").withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= CENTRES)
         .select("value", F.col("node").alias("centre"))
     )
