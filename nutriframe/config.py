@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder, lineage cuts and checked broadcasts."""
+"""Session-level helpers: the shared work folder and lineage cuts."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count of a side that may be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -50,8 +46,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast of ``df`` only after counting that it has at most ``limit`` rows."""
-    return F.broadcast(df) if df.count() <= limit else df

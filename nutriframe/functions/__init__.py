@@ -5,6 +5,8 @@ from nutriframe.functions.metrics import (
     calorie_category,
     percent,
     round_half_even,
+    rounded_mean,
+    rounded_mean_sql,
     sugar_category,
     sugar_to_carb_ratio,
     ultra_processed_flag,
@@ -31,6 +33,8 @@ __all__ = [
     "percent",
     "primary_brand",
     "round_half_even",
+    "rounded_mean",
+    "rounded_mean_sql",
     "strip_unicode_space",
     "sugar_category",
     "sugar_to_carb_ratio",

@@ -48,3 +48,30 @@ def round_half_even(value: Column, digits: int = 2) -> Column:
 def percent(part: Column, whole: Column) -> Column:
     """100 * part / whole, null when whole is 0 (ANSI division by zero would raise)."""
     return F.try_divide(part.cast("double") * 100.0, whole.cast("double"))
+
+
+def rounded_mean(value: Column) -> Column:
+    """Aggregate: mean of a double column, rounded half to even to two decimals.
+
+    The mean is exact before it is rounded, so neither the order of the rows nor
+    their partitioning moves a tie: each value counts as the shortest decimal
+    number that gives its double. If a value does not fit into 16 digits before
+    and 8 behind the point, the plain double mean is rounded instead.
+    """
+    exact = value.try_cast("decimal(24,8)")
+    n = F.count(value)
+    some = F.nullif(n, F.lit(0))
+    hundredfold = F.sum(exact) * F.lit(100).cast("decimal(3,0)")
+    whole, rest = F.call_function("div", hundredfold, some), F.abs(hundredfold % some) * 2
+    up = (rest > some) | ((rest == some) & (whole % 2 != 0))
+    rounded = (whole + F.when(up, F.signum(hundredfold)).otherwise(0)) / 100.0
+    return F.when(F.count_if(exact.cast("double") == value) == n, rounded).otherwise(round_half_even(F.avg(value), 2))
+
+
+def rounded_mean_sql(column: str, condition: str = "true") -> str:
+    """The same figure as reference SQL (DuckDB), in whole hundred-millionths."""
+    total = f"(sum(CAST(round({column} * 1e8) AS HUGEINT)) FILTER (WHERE {condition}))::HUGEINT"
+    parts = f"(nullif(count({column}) FILTER (WHERE {condition}), 0) * 1000000)::HUGEINT"
+    whole, rest = f"(abs({total}) // {parts})", f"(2 * (abs({total}) % {parts}))"
+    up = f"(CASE WHEN {rest} > {parts} OR ({rest} = {parts} AND {whole} % 2 = 1) THEN 1 ELSE 0 END)"
+    return f"(sign({total}) * ({whole} + {up}) / 100.0)::DOUBLE"

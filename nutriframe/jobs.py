@@ -6,11 +6,15 @@ tables as ``<name>.parquet`` (``product_rows``, ``api_pages``,
 enriched product set once per session and input (a checkpointed frame) and
 answer from the three catalogue tables projected from it, the way the batch
 job stores them.
+
+Jobs that store tables or run as streams take the folder they write to as
+``root``; a later session passes it again to go on from there, and can give it
+to the catalogue and dashboard jobs in place of ``data_dir``. Without it each
+call writes to a new folder under the session's work folder.
 """
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,11 +53,14 @@ _enriched_cache: dict[tuple, DataFrame] = {}
 
 
 def _input_key(spark: SparkSession, path: str) -> tuple:
-    stamp = None
-    if os.path.exists(path):
-        st = os.stat(path)
-        stamp = (st.st_mtime_ns, st.st_size)
-    return (spark.sparkContext.applicationId, os.path.abspath(path) if stamp else path, stamp)
+    """Identifies an input's present content by its files, their sizes and times, wherever it is stored."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return (spark.sparkContext.applicationId, *sorted(found))
 
 
 def product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +102,9 @@ def clear_cache() -> None:
 
 
 def catalogue(spark: SparkSession, data_dir: str) -> table_store.CatalogueTables:
+    """The catalogue tables stored under ``data_dir``, or else those of the product feed that lies there."""
+    if table_store.current_snapshot(spark, data_dir) is not None:
+        return table_store.read_tables(spark, data_dir)
     return table_store.catalogue_tables(enriched_products(spark, data_dir))
 
 
@@ -376,8 +386,8 @@ def quarantine_bad_pages(spark, data_dir):
     return spark.read.parquet(path)
 
 
-def build_product_tables(spark, data_dir):
-    root = fresh_path(spark, "catalogue")
+def build_product_tables(spark, data_dir, root: str | None = None):
+    root = root or fresh_path(spark, "catalogue")
     pages.build_product_tables(api_pages(spark, data_dir), root)
     return upsert.stored_enriched(spark, root)
 
@@ -387,16 +397,16 @@ def run_completeness(spark, data_dir):
 
 
 # Storage and refresh
-def write_product_tables(spark, data_dir):
-    return table_store.write_tables(enriched_products(spark, data_dir), fresh_path(spark, "catalogue"))
+def write_product_tables(spark, data_dir, root: str | None = None):
+    return table_store.write_tables(enriched_products(spark, data_dir), root or fresh_path(spark, "catalogue"))
 
 
-def upsert_product_tables(spark, data_dir):
-    return upsert.upsert_product_tables(product_rows(spark, data_dir), fresh_path(spark, "catalogue"))
+def upsert_product_tables(spark, data_dir, root: str | None = None):
+    return upsert.upsert_product_tables(product_rows(spark, data_dir), root or fresh_path(spark, "catalogue"))
 
 
-def build_tables_per_category(spark, data_dir):
-    return categories.build_tables_per_category(product_rows(spark, data_dir), fresh_path(spark, "catalogue"))
+def build_tables_per_category(spark, data_dir, root: str | None = None):
+    return categories.build_tables_per_category(product_rows(spark, data_dir), root or fresh_path(spark, "catalogue"))
 
 
 def category_band_distribution(spark, data_dir):
@@ -463,27 +473,27 @@ def nova_group_imputer(spark, data_dir):
 
 
 # Streaming
-def stream_ingest_pages(spark, data_dir):
-    out = fresh_path(spark, "stream_pages")
+def stream_ingest_pages(spark, data_dir, root: str | None = None):
+    out = root or fresh_path(spark, "stream_pages")
     return pages_stream.stream_ingest_pages(spark, stream_source(data_dir, "api_pages"), out, f"{out}/_checkpoints")
 
 
-def stream_product_tables(spark, data_dir):
-    out = fresh_path(spark, "stream_catalogue")
+def stream_product_tables(spark, data_dir, root: str | None = None):
+    out = root or fresh_path(spark, "stream_catalogue")
     return feed_stream.stream_product_tables(
         spark, stream_source(data_dir, "product_rows"), out, f"{out}/_checkpoint"
     )
 
 
-def stream_rows_per_hour(spark, data_dir):
-    out = fresh_path(spark, "stream_rows_per_hour")
+def stream_rows_per_hour(spark, data_dir, root: str | None = None):
+    out = root or fresh_path(spark, "stream_rows_per_hour")
     return feed_stream.stream_rows_per_hour(
         spark, stream_source(data_dir, "product_rows"), f"{out}/updates", f"{out}/_checkpoint"
     )
 
 
-def stream_filter_pick_counts(spark, data_dir):
-    out = fresh_path(spark, "stream_pick_counts")
+def stream_filter_pick_counts(spark, data_dir, root: str | None = None):
+    out = root or fresh_path(spark, "stream_pick_counts")
     return picks_stream.stream_filter_pick_counts(
         spark, stream_source(data_dir, "filter_picks"), f"{out}/updates", f"{out}/_checkpoint"
     )

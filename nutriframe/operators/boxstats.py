@@ -6,9 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from nutriframe.operators.quantiles import quantile_values
+from nutriframe.operators.quantiles import exact_quantiles
 
 
 def box_stats(df: DataFrame, column: str, group_cols: Sequence[str], whisker: float = 1.5) -> DataFrame:
@@ -17,41 +16,20 @@ def box_stats(df: DataFrame, column: str, group_cols: Sequence[str], whisker: fl
     q1, median and q3 are exact quantiles with linear interpolation. Whiskers
     are the furthest values within ``whisker`` times the IQR of the box;
     values beyond them are outliers. Groups with a null key or without values
-    are left out. The quartiles come from the exact selection operator; the
-    whiskers and outliers from one more aggregation joined to the (small,
-    one row per group) quartile table.
+    are left out.
     """
     group_cols = list(group_cols)
-    present = df.where(F.col(column).isNotNull())
-    for g in group_cols:
-        present = present.where(F.col(g).isNotNull())
-    quartiles = quantile_values(present, [column], [0.25, 0.5, 0.75], group_cols)
-    groups = sorted({key[0] for key in quartiles}, key=repr)
-    rows = []
-    for g in groups:
-        q1, med, q3 = (quartiles[(g, column, p)] for p in (0.25, 0.5, 0.75))
-        if q1 is None:
-            continue
-        rows.append((*g, q1, med, q3))
-    fields = [T.StructField(g, df.schema[g].dataType) for g in group_cols]
-    fields += [T.StructField(n, T.DoubleType()) for n in ("q1", "median", "q3")]
-    box = df.sparkSession.createDataFrame(rows, T.StructType(fields))
-    box = box.withColumns(
-        {
-            "_low_fence": F.col("q1") - whisker * (F.col("q3") - F.col("q1")),
-            "_high_fence": F.col("q3") + whisker * (F.col("q3") - F.col("q1")),
-        }
-    )
-    v = F.col(column)
-    tails = (
-        present.join(F.broadcast(box), group_cols, "inner")
-        .groupBy(*group_cols)
+    present = df.dropna(subset=[column, *group_cols])
+    box = exact_quantiles(present, column, {"q1": 0.25, "median": 0.5, "q3": 0.75}, group_cols)
+    v, reach = F.col(column), whisker * (F.col("q3") - F.col("q1"))
+    low, high = F.col("q1") - reach, F.col("q3") + reach
+    return (
+        present.select(*group_cols, column)
+        .join(box, group_cols)
+        .groupBy(*group_cols, "q1", "median", "q3")
         .agg(
-            F.min(F.when(v >= F.col("_low_fence"), v)).alias("whisker_low"),
-            F.max(F.when(v <= F.col("_high_fence"), v)).alias("whisker_high"),
-            F.count_if((v < F.col("_low_fence")) | (v > F.col("_high_fence"))).alias("outlier_count"),
+            F.min(F.when(v >= low, v)).alias("whisker_low"),
+            F.max(F.when(v <= high, v)).alias("whisker_high"),
+            F.count_if((v < low) | (v > high)).alias("outlier_count"),
         )
     )
-    return box.drop("_low_fence", "_high_fence").join(tails, group_cols, "inner").select(
-        *group_cols, "q1", "median", "q3", "whisker_low", "whisker_high", "outlier_count"
-    )

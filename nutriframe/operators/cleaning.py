@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutriframe import schema
-from nutriframe.config import broadcast_if_small
 from nutriframe.functions import normalize_brand, parse_number
-from nutriframe.operators.quantiles import exact_medians, median_values
+from nutriframe.operators.quantiles import exact_medians
 
 
 def coerce_nutrients(df: DataFrame, columns: Sequence[str] = schema.NUTRIENTS) -> DataFrame:
@@ -32,24 +31,21 @@ def impute_medians(df: DataFrame, columns: Sequence[str] = schema.NUTRIENTS) ->
     """Fill each column's nulls with its exact median over ``df``.
 
     The median ignores nulls and averages the middle pair; a column without
-    values stays null. The medians are found by the exact distributed
-    selection of ``operators.quantiles`` and injected as constants, so the fill
-    itself is a narrow projection. ``df`` is read several times: materialize it first.
+    values stays null. The medians are injected as constants, so the fill itself
+    is a narrow projection. ``df`` is read twice: materialize it first.
     """
-    medians = median_values(df, columns)
-    return fill_with(df, {c: medians[((), c)] for c in columns})
+    return fill_with(df, exact_medians(df, columns).first().asDict())
 
 
 def impute_group_medians(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str]) -> DataFrame:
     """Fill nulls with the exact median of the row's group (for example per category).
 
-    The per-group medians form one small row per group; they are joined back
-    with a broadcast only after their row count is checked.
+    The medians form one row per group and are joined back.
     """
     medians = exact_medians(df, columns, group_cols).select(
         *group_cols, *[F.col(c).alias(f"_median_{c}") for c in columns]
     )
-    joined = df.join(broadcast_if_small(medians), list(group_cols), "left")
+    joined = df.join(medians, list(group_cols), "left")
     filled = joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_median_{c}")) for c in columns})
     return filled.select(*df.columns)
 

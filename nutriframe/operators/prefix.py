@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nutriframe.config import broadcast_if_small, materialize
+from nutriframe.config import materialize
 
 
 def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "prior_max", ranges: int | None = None) -> DataFrame:
@@ -33,7 +33,7 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "pri
         .over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_before_max"),
     )
-    joined = within.join(broadcast_if_small(before), "_range", "left")
+    joined = within.join(before, "_range", "left")
     return joined.withColumn(out_col, F.greatest("_in_range_max", "_before_max")).drop(
         "_range", "_in_range_max", "_before_max"
     )

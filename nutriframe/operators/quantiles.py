@@ -1,248 +1,24 @@
-"""Exact order statistics, medians and quantiles without holding a group in one task.
+"""Exact medians and quantiles.
 
-Spark's ``median`` and ``percentile`` keep every value of a group in one
-aggregation buffer, so a global median over a very large table runs in a single
-task. These operators find the exact k-th smallest value by successive
-narrowing instead:
-
-1. One aggregation gives each (group, column) its count, minimum and maximum.
-2. While more than ``gather_limit`` values can hold the wanted rank, the value
-   range is cut into ``buckets`` equal-width buckets. One partially aggregated
-   job counts the values per bucket (and their minimum and maximum), and the
-   bucket holding the rank becomes the new range.
-3. When at most ``gather_limit`` values remain in range (or the range is a
-   single value), those values are sorted in one small task and the rank is
-   read off.
-
-Every job reads the input once and shuffles at most ``buckets`` rows per
-target and task. The number of narrowing passes grows with log(n) / log(buckets),
-so about two for a trillion values. Pass a materialized (checkpointed) frame,
-because each pass reads it again.
-
-The results are exact: bucket bounds are the real minimum and maximum of the
-values in the bucket, so floating-point edges never move a value.
-The driver only sees one row per target (group, column, rank). Group counts
-must therefore stay bounded, as for categories or bands.
+Spark's percentile counts each distinct value once per task before it merges the
+counts, so what a group gathers is its distinct values, not its rows.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from nutriframe.config import BROADCAST_ROW_LIMIT
-
-DEFAULT_BUCKETS = 1024
-DEFAULT_GATHER_LIMIT = 100_000
-
-
-@dataclass
-class _Target:
-    tid: int
-    group: tuple
-    column: str
-    rank: int  # 0-based rank among the column's non-null values in the group
-    lo: float
-    hi: float
-    below: int  # values smaller than lo
-    in_range: int  # values in [lo, hi]
-    value: float | None = None
-
-
-def _long_values(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str]) -> DataFrame:
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])
-    )
-    return (
-        df.select(*group_cols, pairs.alias("_p"))
-        .select(*group_cols, F.col("_p.column_name").alias("column_name"), F.col("_p.v").alias("v"))
-        .where(F.col("v").isNotNull())
-    )
-
-
-def _targets_frame(df: DataFrame, group_cols: Sequence[str], targets: list[_Target]) -> DataFrame:
-    spark = df.sparkSession
-    fields = [T.StructField("tid", T.IntegerType(), False)]
-    fields += [T.StructField(f"_g{i}", df.schema[g].dataType) for i, g in enumerate(group_cols)]
-    fields += [
-        T.StructField("column_name", T.StringType()),
-        T.StructField("lo", T.DoubleType()),
-        T.StructField("hi", T.DoubleType()),
-        T.StructField("pos", T.LongType()),
-    ]
-    rows = [(t.tid, *t.group, t.column, t.lo, t.hi, t.rank - t.below) for t in targets]
-    frame = spark.createDataFrame(rows, T.StructType(fields))
-    return F.broadcast(frame) if len(rows) <= BROADCAST_ROW_LIMIT else frame
-
-
-def _in_range(values: DataFrame, targets: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    cond = [values["column_name"] == targets["column_name"]]
-    cond += [values[g].eqNullSafe(targets[f"_g{i}"]) for i, g in enumerate(group_cols)]
-    joined = values.join(targets, cond, "inner")
-    return joined.where(F.col("v").between(F.col("lo"), F.col("hi"))).select("tid", "lo", "hi", "pos", "v")
-
-
-def _gather_pass(values: DataFrame, df: DataFrame, group_cols, targets: list[_Target]) -> None:
-    frame = _targets_frame(df, group_cols, targets)
-    picked = (
-        _in_range(values, frame, group_cols)
-        .groupBy("tid", "pos")
-        .agg(F.sort_array(F.collect_list("v")).alias("vals"))
-        .select("tid", F.element_at("vals", (F.col("pos") + 1).cast("int")).alias("value"))
-        .collect()
-    )
-    by_id = {t.tid: t for t in targets}
-    for row in picked:
-        by_id[row["tid"]].value = row["value"]
-
-
-def _bucket_pass(values: DataFrame, df: DataFrame, group_cols, targets: list[_Target], buckets: int) -> None:
-    frame = _targets_frame(df, group_cols, targets)
-    v, lo, hi = F.col("v"), F.col("lo"), F.col("hi")
-    # Halving both sides keeps hi - lo finite for any pair of finite doubles.
-    span = hi * 0.5 - lo * 0.5
-    scaled = F.floor(F.try_divide(v * 0.5 - lo * 0.5, span) * buckets)
-    bucket = (
-        F.when(v >= hi, buckets - 1)
-        .when(span > 0, F.least(scaled, F.lit(buckets - 1)))
-        .otherwise(0)
-        .cast("int")
-    )
-    counts = (
-        _in_range(values, frame, group_cols)
-        .groupBy("tid", "pos", bucket.alias("bucket"))
-        .agg(F.count("*").alias("cnt"), F.min("v").alias("bmin"), F.max("v").alias("bmax"))
-    )
-    before = F.coalesce(
-        F.sum("cnt").over(Window.partitionBy("tid").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0),
-    )
-    chosen = (
-        counts.withColumn("before", before)
-        .where((F.col("pos") >= F.col("before")) & (F.col("pos") < F.col("before") + F.col("cnt")))
-        .select("tid", "before", "cnt", "bmin", "bmax")
-        .collect()
-    )
-    by_id = {t.tid: t for t in targets}
-    for row in chosen:
-        t = by_id[row["tid"]]
-        t.below += int(row["before"])
-        t.in_range = int(row["cnt"])
-        t.lo, t.hi = float(row["bmin"]), float(row["bmax"])
-
-
-def order_statistics(
-    df: DataFrame,
-    columns: Sequence[str],
-    ranks: Callable[[int], Sequence[int]],
-    group_cols: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
-    gather_limit: int = DEFAULT_GATHER_LIMIT,
-) -> tuple[dict, dict]:
-    """Exact k-th smallest values per (group, column).
-
-    ``ranks(n)`` gives the 0-based ranks wanted among a column's ``n`` non-null
-    values. Returns ``(counts, values)``: ``counts[(group, column)] = n`` and
-    ``values[(group, column, rank)] = value``. Groups are tuples of the
-    ``group_cols`` values (the empty tuple without grouping).
-    """
-    group_cols = list(group_cols)
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
-    stats = df.groupBy(*group_cols).agg(*aggs).collect()
-
-    counts: dict = {}
-    targets: list[_Target] = []
-    for row in stats:
-        group = tuple(row[g] for g in group_cols)
-        for i, c in enumerate(columns):
-            n = int(row[f"n{i}"])
-            counts[(group, c)] = n
-            if n == 0:
-                continue
-            for k in sorted(set(int(r) for r in ranks(n))):
-                t = _Target(len(targets), group, c, k, float(row[f"lo{i}"]), float(row[f"hi{i}"]), 0, n)
-                targets.append(t)
-
-    values_long = _long_values(df, columns, group_cols)
-    pending = list(targets)
-    while pending:
-        for t in pending:
-            if t.lo == t.hi:
-                t.value = t.lo
-        pending = [t for t in pending if t.value is None]
-        small = [t for t in pending if t.in_range <= gather_limit]
-        large = [t for t in pending if t.in_range > gather_limit]
-        if small:
-            _gather_pass(values_long, df, group_cols, small)
-        if large:
-            _bucket_pass(values_long, df, group_cols, large, buckets)
-        pending = [t for t in pending if t.value is None]
-
-    return counts, {(t.group, t.column, t.rank): t.value for t in targets}
-
-
-def _median_ranks(n: int) -> list[int]:
-    return [(n - 1) // 2, n // 2]
-
-
-def median_values(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str] = (), **kw) -> dict:
-    """Exact medians as ``{(group, column): median}``; the middle pair is averaged, no values gives None."""
-    counts, values = order_statistics(df, columns, _median_ranks, group_cols, **kw)
-    out = {}
-    for (group, c), n in counts.items():
-        if n == 0:
-            out[(group, c)] = None
-        else:
-            a, b = values[(group, c, (n - 1) // 2)], values[(group, c, n // 2)]
-            out[(group, c)] = a if a == b else (a + b) / 2.0
-    return out
-
-
-def exact_medians(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str] = (), **kw) -> DataFrame:
-    """One row per group with the exact median of each column (null when the column has no values)."""
-    group_cols = list(group_cols)
-    medians = median_values(df, columns, group_cols, **kw)
-    groups = sorted({g for g, _ in medians}, key=repr)
-    fields = [T.StructField(g, df.schema[g].dataType) for g in group_cols]
-    fields += [T.StructField(c, T.DoubleType()) for c in columns]
-    rows = [(*g, *[medians.get((g, c)) for c in columns]) for g in groups]
-    if not group_cols and not rows:
-        rows = [tuple(None for _ in columns)]
-    return df.sparkSession.createDataFrame(rows, T.StructType(fields))
-
 
-def quantile_values(
-    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], group_cols: Sequence[str] = (), **kw
-) -> dict:
-    """Exact quantiles with linear interpolation between closest ranks.
 
-    Returns ``{(group, column, p): value}``. For ``n`` values the position is
-    ``h = (n - 1) * p`` and the value ``v[floor h] + (h - floor h) * (v[ceil h] - v[floor h])``.
-    """
+def exact_medians(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
+    """One row per group with the median of each column; the middle pair is averaged, no values give null."""
+    return df.groupBy(*group_cols).agg(*[F.median(c).alias(c) for c in columns])
 
-    def ranks(n: int) -> list[int]:
-        out = []
-        for p in probabilities:
-            h = (n - 1) * p
-            out += [math.floor(h), math.ceil(h)]
-        return out
 
-    counts, values = order_statistics(df, columns, ranks, group_cols, **kw)
-    out = {}
-    for (group, c), n in counts.items():
-        for p in probabilities:
-            if n == 0:
-                out[(group, c, p)] = None
-                continue
-            h = (n - 1) * p
-            a, b = values[(group, c, math.floor(h))], values[(group, c, math.ceil(h))]
-            out[(group, c, p)] = a if a == b else a + (h - math.floor(h)) * (b - a)
-    return out
+def exact_quantiles(
+    df: DataFrame, column: str, probabilities: dict[str, float], group_cols: Sequence[str] = ()
+) -> DataFrame:
+    """One row per group with the named quantiles, interpolated between the closest ranks."""
+    return df.groupBy(*group_cols).agg(*[F.percentile(column, p).alias(name) for name, p in probabilities.items()])

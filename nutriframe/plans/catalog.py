@@ -305,51 +305,59 @@ def top_ratio_full(d: DataFrame, k: int = 5) -> DataFrame:
 TOP_RATIO_FULL_SQL = "SELECT * FROM derived_metrics ORDER BY sugar_to_carb_ratio DESC NULLS LAST, product_code LIMIT 5"
 
 
-# The catalogue by the identifiers the dashboard records (q01 .. q27, q27b).
-CATALOGUE: dict[str, tuple[str, Callable[[CatalogueTables], DataFrame]]] = {
-    "q01": ("Count products per brand", lambda t: products_per_brand(t.p)),
-    "q02": ("Count unique products per brand", lambda t: unique_products_per_brand(t.p)),
-    "q03": ("Top 5 brands by product count", lambda t: top_brands(t.p)),
-    "q04": ("Products with missing product name", lambda t: missing_names(t.p)),
-    "q05": ("Number of unique brands", lambda t: brand_count(t.p)),
-    "q06": ("Products with code starting with 3", lambda t: code_prefix(t.p)),
-    "q07": ("Top 10 products with highest calories", lambda t: top_calorie_products(t.n)),
-    "q08": ("Average sugars per NOVA group", lambda t: sugar_by_nova(t.n)),
-    "q09": ("Count products with fat above 20 g", lambda t: high_fat_count(t.n)),
-    "q10": ("Average carbohydrates per product", lambda t: carbs_per_product(t.n)),
-    "q11": ("Products with sodium above 1 g", lambda t: high_sodium_products(t.n)),
-    "q12": ("Count products with fruit, vegetables or nuts", lambda t: fruit_veg_nut_count(t.n)),
-    "q13": ("Products with energy above 500 kcal", lambda t: high_energy_products(t.n)),
-    "q14": ("Count products per calorie category", lambda t: count_by_calorie_category(t.d)),
-    "q15": ("Count of High Sugar products", lambda t: high_sugar_count(t.d)),
-    "q16": ("Average ratio of High calorie products", lambda t: high_calorie_ratio(t.d)),
-    "q17": ("Products both High calorie and High Sugar", lambda t: high_calorie_high_sugar(t.d)),
-    "q18": ("Number of ultra-processed products", lambda t: ultra_processed_count(t.d)),
-    "q19": ("Products with ratio above 0.7", lambda t: high_ratio_products(t.d)),
-    "q20": ("Average ratio per calorie category", lambda t: ratio_by_calorie_category(t.d)),
-    "q21": ("Top 5 brands with most High calorie products", lambda t: top_high_calorie_brands(t.p, t.d)),
-    "q22": ("Average calories per calorie category", lambda t: calories_by_category(t.d, t.n)),
-    "q23": ("Ultra-processed count per brand", lambda t: ultra_processed_per_brand(t.p, t.d)),
-    "q24": ("High Sugar and High calorie products with brand", lambda t: high_calorie_high_sugar_brands(t.d, t.p)),
-    "q25": ("Average sugars per brand for ultra-processed", lambda t: ultra_processed_sugar_by_brand(t.p, t.n, t.d)),
-    "q26": ("Fruit, vegetables or nuts per calorie category", lambda t: fruit_veg_nut_by_category(t.d, t.n)),
-    "q27": ("Top 5 by ratio with categories", lambda t: top_ratio(t.d)),
-    "q27b": ("Top 5 by ratio, all metric columns", lambda t: top_ratio_full(t.d)),
+# The catalogue by the identifiers the dashboard records (q01 .. q27, q27b): each query and the tables it takes.
+CATALOGUE: dict[str, tuple[Callable[..., DataFrame], str]] = {
+    "q01": (products_per_brand, "p"),
+    "q02": (unique_products_per_brand, "p"),
+    "q03": (top_brands, "p"),
+    "q04": (missing_names, "p"),
+    "q05": (brand_count, "p"),
+    "q06": (code_prefix, "p"),
+    "q07": (top_calorie_products, "n"),
+    "q08": (sugar_by_nova, "n"),
+    "q09": (high_fat_count, "n"),
+    "q10": (carbs_per_product, "n"),
+    "q11": (high_sodium_products, "n"),
+    "q12": (fruit_veg_nut_count, "n"),
+    "q13": (high_energy_products, "n"),
+    "q14": (count_by_calorie_category, "d"),
+    "q15": (high_sugar_count, "d"),
+    "q16": (high_calorie_ratio, "d"),
+    "q17": (high_calorie_high_sugar, "d"),
+    "q18": (ultra_processed_count, "d"),
+    "q19": (high_ratio_products, "d"),
+    "q20": (ratio_by_calorie_category, "d"),
+    "q21": (top_high_calorie_brands, "pd"),
+    "q22": (calories_by_category, "dn"),
+    "q23": (ultra_processed_per_brand, "pd"),
+    "q24": (high_calorie_high_sugar_brands, "dp"),
+    "q25": (ultra_processed_sugar_by_brand, "pnd"),
+    "q26": (fruit_veg_nut_by_category, "dn"),
+    "q27": (top_ratio, "d"),
+    "q27b": (top_ratio_full, "d"),
 }
 
 
+# Queries whose rows come in an order of their own.
+RANKED = (top_brands, top_calorie_products, top_high_calorie_brands, top_ratio, top_ratio_full)
+
+
 def run_catalog_query(name: str, tables: CatalogueTables, limit: int | None = None) -> DataFrame:
     """Run one catalogue query by its identifier (q01 .. q27, q27b).
 
-    With ``limit`` the result is a preview: its rows sorted by all columns,
-    first ``limit`` rows only, so the preview is the same on every run.
+    With ``limit`` the result is a preview of its first rows. A query without an
+    order of its own is sorted by all columns first, so the preview is the same on
+    every run.
     """
     if name not in CATALOGUE:
         raise KeyError(f"unknown catalogue query {name!r}; choose one of {', '.join(CATALOGUE)}")
-    result = CATALOGUE[name][1](tables)
-    if limit is not None:
-        result = result.orderBy(*[F.asc_nulls_last(c) for c in result.columns]).limit(limit)
-    return result
+    query, needs = CATALOGUE[name]
+    result = query(*[getattr(tables, table) for table in needs])
+    if limit is None:
+        return result
+    if query not in RANKED:
+        result = result.orderBy(*[F.asc_nulls_last(c) for c in result.columns])
+    return result.limit(limit)
 
 
 def catalog_report(tables: CatalogueTables, preview_rows: int = 5) -> DataFrame:
@@ -361,7 +369,8 @@ def catalog_report(tables: CatalogueTables, preview_rows: int = 5) -> DataFrame:
     """
     spark = tables.p.sparkSession
     parts = []
-    for name, (title, _) in CATALOGUE.items():
+    for name, (query, _) in CATALOGUE.items():
+        title = query.__doc__.splitlines()[0]
         try:
             preview = run_catalog_query(name, tables, preview_rows)
             part = preview.select(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nutriframe import schema
-from nutriframe.functions import percent, round_half_even
+from nutriframe.functions import percent, round_half_even, rounded_mean, rounded_mean_sql
 
 FACETS = ("brand", "calorie_category", "sugar_category")
 
@@ -110,15 +110,15 @@ def overview_kpis(v: DataFrame) -> DataFrame:
     total = F.count(F.lit(1))
     return v.agg(
         total.alias("total_products"),
-        round_half_even(F.avg("energy_kcal_value"), 2).alias("avg_calories"),
-        round_half_even(F.avg("sugars_value"), 2).alias("avg_sugars"),
+        rounded_mean(F.col("energy_kcal_value")).alias("avg_calories"),
+        rounded_mean(F.col("sugars_value")).alias("avg_sugars"),
         round_half_even(percent(yes, total), 2).alias("ultra_processed_pct"),
     )
 
 
 OVERVIEW_KPIS_SQL_TEMPLATE = (
-    "SELECT count(*) AS total_products, round_even(avg(energy_kcal_value) * 100, 0) / 100 AS avg_calories, "
-    "round_even(avg(sugars_value) * 100, 0) / 100 AS avg_sugars, "
+    f"SELECT count(*) AS total_products, {rounded_mean_sql('energy_kcal_value')} AS avg_calories, "
+    f"{rounded_mean_sql('sugars_value')} AS avg_sugars, "
     "round_even(100.0 * count(*) FILTER (WHERE is_ultra_processed = 'Yes') / nullif(count(*), 0) * 100, 0) / 100 "
     "AS ultra_processed_pct FROM ({view})"
 )
@@ -166,16 +166,16 @@ def kpis_per_filter_pick(view: DataFrame, picks: DataFrame) -> DataFrame:
     yes = F.count_if(F.col("is_ultra_processed") == schema.FLAG_YES)
     cube = v.cube(*FACETS).agg(
         F.count(F.lit(1)).alias("total_products"),
-        F.avg("energy_kcal_value").alias("_avg_kcal"),
-        F.avg("sugars_value").alias("_avg_sugars"),
+        rounded_mean(F.col("energy_kcal_value")).alias("avg_calories"),
+        rounded_mean(F.col("sugars_value")).alias("avg_sugars"),
         yes.alias("_yes"),
         *[F.grouping(f).alias(f"_all_{f}") for f in FACETS],
     )
     keyed = cube.select(
         *[F.when(F.col(f"_all_{f}") == 1, F.lit(schema.ALL)).otherwise(F.col(f)).alias(f) for f in FACETS],
         "total_products",
-        "_avg_kcal",
-        "_avg_sugars",
+        "avg_calories",
+        "avg_sugars",
         "_yes",
     )
     chosen = picks.groupBy(*FACETS).agg(F.count(F.lit(1)).alias("pick_count"))
@@ -186,8 +186,8 @@ def kpis_per_filter_pick(view: DataFrame, picks: DataFrame) -> DataFrame:
         "pick_count",
         (total > 0).alias("has_rows"),
         total.alias("total_products"),
-        round_half_even(F.col("_avg_kcal"), 2).alias("avg_calories"),
-        round_half_even(F.col("_avg_sugars"), 2).alias("avg_sugars"),
+        "avg_calories",
+        "avg_sugars",
         round_half_even(percent(F.col("_yes"), F.col("total_products")), 2).alias("ultra_processed_pct"),
     )
 
@@ -224,8 +224,8 @@ def crosstab_sql(view: str) -> str:
 
 KPIS_PER_FILTER_PICK_SQL = (
     "SELECT t.brand, t.calorie_category, t.sugar_category, t.pick_count, count(v.brand) > 0 AS has_rows, "
-    "count(v.brand) AS total_products, round_even(avg(v.energy_kcal_value) * 100, 0) / 100 AS avg_calories, "
-    "round_even(avg(v.sugars_value) * 100, 0) / 100 AS avg_sugars, "
+    f"count(v.brand) AS total_products, {rounded_mean_sql('v.energy_kcal_value')} AS avg_calories, "
+    f"{rounded_mean_sql('v.sugars_value')} AS avg_sugars, "
     "round_even(100.0 * count(*) FILTER (WHERE v.is_ultra_processed = 'Yes') / nullif(count(v.brand), 0) * 100, 0) "
     "/ 100 AS ultra_processed_pct FROM (SELECT brand, calorie_category, sugar_category, count(*) AS pick_count "
     "FROM filter_picks GROUP BY ALL) t LEFT JOIN (" + NORMALIZED_VIEW_SQL + ") v ON (t.brand = 'All' OR "

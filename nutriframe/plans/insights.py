@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutriframe import schema
-from nutriframe.functions import percent, round_half_even
+from nutriframe.functions import percent, round_half_even, rounded_mean, rounded_mean_sql
 from nutriframe.plans.exploration import top_brands_by_calories
 
 
@@ -26,15 +26,14 @@ def calories_by_processing(e: DataFrame) -> DataFrame:
     """Mean energy of ultra-processed and of other products, two decimals; null for an empty side."""
     flag, kcal = F.col("is_ultra_processed"), F.col("energy_kcal_value")
     return e.agg(
-        round_half_even(F.avg(F.when(flag == schema.FLAG_YES, kcal)), 2).alias("ultra_avg_calories"),
-        round_half_even(F.avg(F.when(flag == schema.FLAG_NO, kcal)), 2).alias("other_avg_calories"),
+        rounded_mean(F.when(flag == schema.FLAG_YES, kcal)).alias("ultra_avg_calories"),
+        rounded_mean(F.when(flag == schema.FLAG_NO, kcal)).alias("other_avg_calories"),
     )
 
 
 CALORIES_BY_PROCESSING_SQL = (
-    "SELECT round_even(avg(energy_kcal_value) FILTER (WHERE is_ultra_processed = 'Yes') * 100, 0) / 100 "
-    "AS ultra_avg_calories, round_even(avg(energy_kcal_value) FILTER (WHERE is_ultra_processed = 'No') * 100, 0) "
-    "/ 100 AS other_avg_calories FROM enriched_products"
+    f"SELECT {rounded_mean_sql('energy_kcal_value', "is_ultra_processed = 'Yes'")} AS ultra_avg_calories, "
+    f"{rounded_mean_sql('energy_kcal_value', "is_ultra_processed = 'No'")} AS other_avg_calories FROM enriched_products"
 )
 
 

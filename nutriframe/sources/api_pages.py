@@ -20,10 +20,14 @@ from nutriframe.functions import parse_number
 # Fast path: the product list as structs. Identity fields stay VARIANT so a non-string JSON value can be
 # told apart from a string; the nutrient bag is read as text, JSON numbers included.
 PRODUCT_FIELDS = "code: variant, product_name: variant, brands: variant, nutriments: map<string, string>"
-LISTING_SCHEMA = f"products array<struct<{PRODUCT_FIELDS}>>, _corrupt_record string"
+LISTING_SCHEMA = f"body struct<products: array<struct<{PRODUCT_FIELDS}>>>, _corrupt_record string"
 # Slow path, for bodies the fast path cannot type (for example a list element that is not an object).
-ENVELOPE_SCHEMA = "products variant, _corrupt_record string"
-_CORRUPT = {"columnNameOfCorruptRecord": "_corrupt_record"}
+ENVELOPE_SCHEMA = "body struct<products: variant>, _corrupt_record string"
+_STRICT = {
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 # Quarantine reasons, in the order they are tested.
 REASON_STATUS = "status"
@@ -48,19 +52,27 @@ def _spread(pages: DataFrame) -> DataFrame:
     return pages.repartition(want, "landing_id")
 
 
+def _parse(layout: str) -> Column:
+    """The body as the only field of an object: the parser stops behind a complete object, and what follows it in
+    the body would go unnoticed otherwise."""
+    return F.from_json(F.concat(F.lit('{"body":'), "body", F.lit("}")), layout, _STRICT)
+
+
+def _complete(parsed: Column) -> Column:
+    return parsed.isNotNull() & parsed["_corrupt_record"].isNull() & parsed["body"].isNotNull()
+
+
 def _parsed(pages: DataFrame) -> DataFrame:
     """Add ``_fast`` (struct-layout parse), ``_fast_ok`` and, only where that layout failed, ``_slow``."""
     pages = _spread(pages)
-    fast = pages.withColumn("_fast", F.from_json(F.col("body"), LISTING_SCHEMA, _CORRUPT))
-    fast_ok = F.col("_fast").isNotNull() & F.col("_fast._corrupt_record").isNull()
-    fast = fast.withColumn("_fast_ok", fast_ok)
+    fast = pages.withColumn("_fast", _parse(LISTING_SCHEMA))
+    fast = fast.withColumn("_fast_ok", _complete(F.col("_fast")))
     retry = (F.col("status") == 200) & ~F.col("_fast_ok") & F.col("_fast").isNotNull()
-    return fast.withColumn("_slow", F.when(retry, F.from_json(F.col("body"), ENVELOPE_SCHEMA, _CORRUPT)))
+    return fast.withColumn("_slow", F.when(retry, _parse(ENVELOPE_SCHEMA)))
 
 
 def _slow_list(slow: Column) -> Column:
-    ok = slow.isNotNull() & slow["_corrupt_record"].isNull()
-    return F.when(ok, F.try_variant_get(slow["products"], "$", "array<variant>"))
+    return F.when(_complete(slow), F.try_variant_get(slow["body"]["products"], "$", "array<variant>"))
 
 
 def with_products(pages: DataFrame) -> DataFrame:
@@ -75,8 +87,8 @@ def with_products(pages: DataFrame) -> DataFrame:
     'unparsable' and 'no_products' and can still read odd product lists.
     """
     parsed = _parsed(pages)
-    slow_ok = F.col("_slow").isNotNull() & F.col("_slow._corrupt_record").isNull()
-    n = F.when(F.col("_fast_ok"), F.size("_fast.products")).when(slow_ok, F.size(_slow_list(F.col("_slow"))))
+    slow_ok = _complete(F.col("_slow"))
+    n = F.when(F.col("_fast_ok"), F.size("_fast.body.products")).when(slow_ok, F.size(_slow_list(F.col("_slow"))))
     n = F.when(n >= 0, n)
     reason = (
         F.when(F.col("status") != 200, F.lit(REASON_STATUS))
@@ -151,7 +163,7 @@ def flatten_products(pages: DataFrame, keep: tuple[str, ...] = ("landing_id",))
     optimizer could push below the spread of the landings into the scan.
     """
     parsed = _parsed(pages.where(F.col("status") == 200))
-    fast_type = parsed.schema["_fast"].dataType["products"].dataType.elementType.simpleString()
+    fast_type = parsed.schema["_fast"].dataType["body"].dataType["products"].dataType.elementType.simpleString()
 
     def wrap_fast(e: Column) -> Column:
         return F.struct(e.alias("f"), F.lit(None).cast("variant").alias("s"))
@@ -159,7 +171,7 @@ def flatten_products(pages: DataFrame, keep: tuple[str, ...] = ("landing_id",))
     def wrap_slow(e: Column) -> Column:
         return F.struct(F.lit(None).cast(fast_type).alias("f"), e.alias("s"))
 
-    items = F.when(F.col("_fast_ok"), F.transform(F.col("_fast.products"), wrap_fast)).otherwise(
+    items = F.when(F.col("_fast_ok"), F.transform(F.col("_fast.body.products"), wrap_fast)).otherwise(
         F.transform(_slow_list(F.col("_slow")), wrap_slow)
     )
     exploded = parsed.select(*keep, "_fast_ok", F.posexplode(items).alias("position", "_item"))

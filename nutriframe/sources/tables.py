@@ -1,17 +1,19 @@
 """The three catalogue tables: projections of the enriched products, and their storage.
 
 Storage is a folder with one sub-folder per table. Every full refresh writes
-all three tables as a new snapshot (``<root>/<table>/snapshot=<id>``) and then
-appends one row to ``<root>/_commits``. Readers take the newest committed
-snapshot, so a refresh replaces the tables as one unit: a reader never sees a
-new product table next to an old metric table, and a failed refresh leaves
-the previous snapshot current. Nothing is deleted; old snapshots stay
-readable until an operator removes them.
+all three tables into folders of its own (``<root>/<table>/refresh-<id>``) and
+then appends its id to ``<root>/_commits``. Readers take the newest committed
+refresh, so the tables are replaced as one unit: a reader never sees a new
+product table next to an old metric table. A refresh that stops before its
+commit leaves the previous tables current and does not get in the way of the
+next one. Nothing is deleted: folders of older refreshes, and of refreshes
+that never committed, stay until an operator removes them.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -22,6 +24,9 @@ from pyspark.sql import types as T
 
 from nutriframe import schema
 
+# Prefix of the columns that only name folders.
+_FOLDER = "folder_"
+
 TABLE_NAMES: tuple[str, ...] = ("product_info", "nutrient_info", "derived_metrics")
 
 
@@ -56,6 +61,7 @@ def catalogue_tables(enriched: DataFrame) -> CatalogueTables:
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("snapshot", T.LongType(), False),
+        T.StructField("refresh", T.StringType(), False),
         T.StructField("committed_at_ms", T.LongType(), False),
         T.StructField("table_name", T.StringType(), False),
         T.StructField("row_count", T.LongType(), False),
@@ -70,13 +76,18 @@ def _commits(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def current_snapshot(spark: SparkSession, root: str) -> int | None:
-    """Id of the newest committed snapshot under ``root``, or None when nothing was written yet."""
+def _newest(spark: SparkSession, root: str) -> tuple[int, str] | None:
     commits = _commits(spark, root)
     if commits is None:
         return None
-    row = commits.agg(F.max("snapshot").alias("s")).first()
-    return None if row is None or row["s"] is None else int(row["s"])
+    row = commits.agg(F.max(F.struct("snapshot", "refresh")).alias("newest")).first()
+    return tuple(row["newest"]) if row["newest"] else None
+
+
+def current_snapshot(spark: SparkSession, root: str) -> int | None:
+    """Number of the newest committed refresh under ``root``, or None when nothing was written yet."""
+    newest = _newest(spark, root)
+    return newest[0] if newest else None
 
 
 def write_tables(
@@ -85,17 +96,19 @@ def write_tables(
     partition_by: Sequence[str] = (),
     extra_tables: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Store product_info, nutrient_info and derived_metrics as a new snapshot and commit it.
+    """Store product_info, nutrient_info and derived_metrics as a new refresh and commit it.
 
     ``partition_by`` (for example ``("category",)``) is kept as a leading
-    column and becomes the Parquet partitioning of every table.
-    ``extra_tables`` (for example a quarantine) are written into the same
-    snapshot. Returns one row per written table with its row count. Writing
+    column. The folders are named after a marked copy of it, because a folder
+    name cannot tell an empty text from null, or ``007`` from 7.
+    ``extra_tables`` (for example a quarantine) are written by the same
+    refresh. Returns one row per written table with its row count. Writing
     the same input twice leaves the same current tables.
     """
     spark = enriched.sparkSession
     previous = current_snapshot(spark, root)
     snapshot = 1 if previous is None else previous + 1
+    refresh = f"refresh-{uuid.uuid4().hex}"
     extra = list(partition_by)
     tables = {
         "product_info": product_info(enriched, extra),
@@ -104,35 +117,32 @@ def write_tables(
     }
     counts = []
     for name, frame in list(tables.items()) + list((extra_tables or {}).items()):
-        path = f"{root}/{name}/snapshot={snapshot}"
-        writer = frame.write.mode("errorifexists")
+        path = f"{root}/{name}/{refresh}"
         if extra and name in tables:
-            writer = writer.partitionBy(*extra)
-        writer.parquet(path)
+            folders = {f"{_FOLDER}{c}": F.concat(F.lit("="), F.coalesce(F.col(c).cast("string"), F.lit(""))) for c in extra}
+            # Rows of a folder come together, large ones over several files, instead of every task writing to every folder.
+            frame.withColumns(folders).hint("rebalance", *folders).write.partitionBy(*folders).parquet(path)
+        else:
+            frame.write.parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
     now = int(time.time() * 1000)
-    commit = spark.createDataFrame([(snapshot, now, name, n) for name, n in counts], _COMMIT_SCHEMA)
+    commit = spark.createDataFrame([(snapshot, refresh, now, name, n) for name, n in counts], _COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").parquet(f"{root}/_commits")
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def read_table(spark: SparkSession, root: str, name: str, snapshot: int | None = None) -> DataFrame:
-    """One table (for example the quarantine) of the newest committed snapshot, or of the given one."""
-    if snapshot is None:
-        snapshot = current_snapshot(spark, root)
-    if snapshot is None:
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One table (for example the quarantine) of the newest committed refresh."""
+    newest = _newest(spark, root)
+    if newest is None:
         raise FileNotFoundError(f"no committed tables under {root}")
-    return spark.read.parquet(f"{root}/{name}/snapshot={snapshot}")
+    stored = spark.read.parquet(f"{root}/{name}/{newest[1]}")
+    return stored.drop(*[c for c in stored.columns if c.startswith(_FOLDER)])
 
 
-def read_tables(spark: SparkSession, root: str, snapshot: int | None = None) -> CatalogueTables:
-    """The newest committed snapshot of the three tables (or the given one)."""
-    if snapshot is None:
-        snapshot = current_snapshot(spark, root)
-    if snapshot is None:
-        raise FileNotFoundError(f"no committed catalogue tables under {root}")
-    frames = [spark.read.parquet(f"{root}/{name}/snapshot={snapshot}") for name in TABLE_NAMES]
-    return CatalogueTables(*frames)
+def read_tables(spark: SparkSession, root: str) -> CatalogueTables:
+    """The three tables of the newest committed refresh."""
+    return CatalogueTables(*[read_table(spark, root, name) for name in TABLE_NAMES])
 
 
 # Reference SQL of the row counts a write reports, over the catalogue CTEs.

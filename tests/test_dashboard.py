@@ -63,4 +63,4 @@ def test_kpis_per_pick_match_single_selection(spark, small_dir, view):
         assert r["total_products"] == single["total_products"]
         assert r["has_rows"] == (single["total_products"] > 0)
         for c in ("avg_calories", "avg_sugars", "ultra_processed_pct"):
-            assert r[c] == pytest.approx(single[c], abs=0.011) if single[c] is not None else r[c] is None
+            assert r[c] == pytest.approx(single[c], abs=0) if single[c] is not None else r[c] is None

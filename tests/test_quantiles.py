@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from nutriframe.operators.quantiles import exact_medians, median_values, quantile_values
+from nutriframe.operators.quantiles import exact_medians, exact_quantiles
 
 
 def _frame(spark, columns):
@@ -12,9 +12,9 @@ def _frame(spark, columns):
     return spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns))
 
 
-@pytest.mark.parametrize("buckets,gather", [(1024, 100_000), (4, 10), (2, 3)])
-def test_exact_median_matches_numpy(spark, buckets, gather):
-    rng = random.Random(buckets)
+@pytest.mark.parametrize("seed", [1024, 4, 2])
+def test_exact_median_matches_numpy(spark, seed):
+    rng = random.Random(seed)
     cols = {
         "wide": [rng.uniform(-1e6, 1e6) for _ in range(501)],
         "ties": [float(rng.randint(0, 3)) for _ in range(501)],
@@ -25,16 +25,16 @@ def test_exact_median_matches_numpy(spark, buckets, gather):
         "huge": [1e308, -1e308] + [rng.uniform(-1, 1) for _ in range(499)],
     }
     df = _frame(spark, cols)
-    got = median_values(df, list(cols), buckets=buckets, gather_limit=gather)
+    got = exact_medians(df, list(cols)).first()
     for c, values in cols.items():
         present = [v for v in values if v is not None]
         expected = float(np.median(present)) if present else None
-        assert got[((), c)] == pytest.approx(expected, rel=0, abs=0) if expected is not None else got[((), c)] is None, c
+        assert got[c] == pytest.approx(expected, rel=0, abs=0) if expected is not None else got[c] is None, c
 
 
 def test_middle_pair_is_averaged(spark):
     df = spark.createDataFrame([(3.0,), (4.0,)], "x double")
-    assert median_values(df, ["x"])[((), "x")] == 3.5
+    assert exact_medians(df, ["x"]).first()["x"] == 3.5
 
 
 def test_grouped_medians(spark):
@@ -47,6 +47,6 @@ def test_grouped_medians(spark):
 def test_quantiles_interpolate_linearly(spark):
     values = [float(v) for v in (7, 1, 3, 9, 4, 4, 12, 8)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = quantile_values(df, ["x"], [0.25, 0.5, 0.75], buckets=2, gather_limit=2)
-    for p in (0.25, 0.5, 0.75):
-        assert got[((), "x", p)] == pytest.approx(float(np.quantile(values, p)))
+    got = exact_quantiles(df, "x", {"q1": 0.25, "q2": 0.5, "q3": 0.75}).first()
+    for name, p in (("q1", 0.25), ("q2", 0.5), ("q3", 0.75)):
+        assert got[name] == pytest.approx(float(np.quantile(values, p)))
