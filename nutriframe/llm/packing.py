@@ -10,12 +10,14 @@ shuffled, and only the rest of its last pool leaves sequences shorter than full.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +26,12 @@ from pyspark.sql import functions as F
 POOL_SEQUENCES = 256
 
 # Words whose ids a worker remembers before it starts over.
-CACHE_SIZE = 400_000
+CACHE_SIZE = 800_000
+
+# Text that is tokenized at a time; bounds the memory for its words.
+SLICE_BYTES = 4 << 20
+
+_WORD_END = r"([\pL\pN])([.,;:!?])"
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -50,8 +57,10 @@ class Piece(NamedTuple):
 class WordIds:
     """Token ids of texts, joined from the ids of their words.
 
-    The tokenizer splits at white space before it merges anything, so a text's
-    ids are those of its words in order.
+    The tokenizer splits at white space, and between letters or digits and
+    punctuation, before it merges anything. So a text's ids are those of its
+    words in order, with punctuation behind a word as a word of its own. Only
+    distinct words are looked up.
     """
 
     def __init__(self, tokenizer: str):
@@ -59,17 +68,42 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._known: dict[str, bytes] = {}
 
-    def of(self, texts: list[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
+    def _encoded(self, words: list[str]) -> list[bytes]:
         if len(self._known) > CACHE_SIZE:
             self._known.clear()
-        missing = [word for word in set(chain.from_iterable(split)) if word not in self._known]
-        encoded = self._tokenizer.encode_batch_fast([word.decode() for word in missing], add_special_tokens=False)
-        for word, encoding in zip(missing, encoded):
-            self._known[word] = np.array(encoding.ids, "<u4").tobytes()
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        missing = [word for word in words if word not in self._known]
+        for word, encoding in zip(missing, self._tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
+            self._known[word] = array("I", encoding.ids).tobytes()
+        return [self._known[word] for word in words]
+
+    def of(self, texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts.fill_null(""), _WORD_END, r"\1 \2"))
+        words = split.flatten().dictionary_encode()
+        if not len(words):
+            return [b""] * len(texts)
+        ids = self._encoded(words.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        begins = np.cumsum(sizes) - sizes
+        order = words.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[order])])
+        # Place of every token in the joined ids: where its word begins there, plus its place in the word.
+        places = np.repeat(begins[order] - ends[:-1], sizes[order]) + np.arange(ends[-1])
+        tokens = np.frombuffer(b"".join(ids), np.uint32)[places]
+        bounds = ends[split.offsets.to_numpy()].tolist()
+        return [tokens[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+
+
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in runs of about SLICE_BYTES; a longer text is a run of its own."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+        yield texts.slice(first, last - first)
+        first = last
 
 
 def pack(pieces: list[Piece], count: int, size: int, width: int) -> tuple[list[tuple[Piece, int, int]], list[Piece]]:
@@ -142,8 +176,8 @@ def packed_sequences(
         next_sequence = TaskContext.get().partitionId() << 33
         pool, tokens = [], 0
         for batch in batches:
-            texts = [text.as_py() or b"" for text in batch.column("text").cast(pa.binary())]
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.of(texts)):
+            found = chain.from_iterable(map(words.of, _slices(batch.column("text"))))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), found):
                 ids += end
                 pool.append(Piece(doc_id, 0, ids, len(ids) // 4))
                 tokens += len(ids) // 4
