@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -29,7 +30,7 @@ POOL_SEQUENCES = 256
 CACHE_SIZE = 800_000
 
 # Text that is tokenized at a time; bounds the memory for its words.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 
 _WORD_END = r"([\pL\pN])([.,;:!?])"
 
@@ -73,7 +74,9 @@ class WordIds:
     def _encoded(self, words: list[str]) -> list[bytes]:
         if len(self._known) > CACHE_SIZE:
             self._known.clear()
-        missing = [word for word in words if word not in self._known]
+        # Case makes no difference to the tokenizer, except in its special strings, which begin with "<".
+        words = [word.lower() if word.isascii() and "<" not in word else word for word in words]
+        missing = [word for word in dict.fromkeys(words) if word not in self._known]
         for word, encoding in zip(missing, self._tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
             self._known[word] = array("I", encoding.ids).tobytes()
         return [self._known[word] for word in words]
@@ -84,17 +87,24 @@ class WordIds:
         if not len(words):
             return [b""] * len(texts)
         ids = self._encoded(words.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        begins = np.cumsum(sizes) - sizes
+        sizes = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
+        begins = np.cumsum(sizes, dtype=np.int32) - sizes
         order = words.indices.to_numpy()
-        ends = np.concatenate([[0], np.cumsum(sizes[order])])
+        sizes = sizes[order]
+        ends = np.append(np.int32(0), np.cumsum(sizes, dtype=np.int32))
         # Place of every token in the joined ids: where its word begins there, plus its place in the word.
-        places = np.repeat(begins[order] - ends[:-1], sizes[order]) + np.arange(ends[-1])
+        places = np.repeat(begins[order] - ends[:-1], sizes) + np.arange(ends[-1], dtype=np.int32)
         tokens = np.frombuffer(b"".join(ids), np.uint32)[places]
         bounds = ends[split.offsets.to_numpy()].tolist()
         return [tokens[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
 
 
+@lru_cache(maxsize=1)
+def _worker_ids(tokenizer: str) -> WordIds:
+    """The word ids of a worker process, which its later tasks go on using."""
+    return WordIds(tokenizer)
+
+
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
     """The texts in runs of about SLICE_BYTES; a longer text is a run of its own."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -172,7 +182,7 @@ def packed_sequences(
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer)
+        words = _worker_ids(tokenizer)
         next_sequence = TaskContext.get().partitionId() << 33
         pool, tokens = [], 0
         for batch in batches:
