@@ -41,7 +41,14 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all documents in sequences of 4096."""
-    return packing.packed_sequences(docs, queries.tokenizer("word_bpe_49k.json"), size=queries.SEQUENCE_TOKENS)
+    return packing.packed_sequences(
+        docs,
+        queries.tokenizer("word_bpe_49k.json"),
+        size=queries.SEQUENCE_TOKENS,
+        # Workers go on to other stages, which need the memory more than packing needs the time.
+        cache_size=200_000,
+        keep_cache=False,
+    )
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

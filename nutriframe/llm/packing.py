@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 # Full sequences that are packed together; bounds the tokens a task holds.
 POOL_SEQUENCES = 256
 
-# Words whose ids a worker remembers before it starts over.
+# Words whose ids are remembered before a worker starts over; about 0.2 KB each.
 CACHE_SIZE = 800_000
 
 # Text that is tokenized at a time; bounds the memory for its words.
@@ -64,15 +64,16 @@ class WordIds:
     distinct words are looked up.
     """
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, cache_size: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer)
+        self._cache_size = cache_size
         self._known: dict[str, bytes] = {}
 
     def _encoded(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > CACHE_SIZE:
+        if len(self._known) > self._cache_size:
             self._known.clear()
         # Case makes no difference to the tokenizer, except in its special strings, which begin with "<".
         words = [word.lower() if word.isascii() and "<" not in word else word for word in words]
@@ -100,9 +101,9 @@ class WordIds:
 
 
 @lru_cache(maxsize=1)
-def _worker_ids(tokenizer: str) -> WordIds:
+def _worker_ids(tokenizer: str, cache_size: int) -> WordIds:
     """The word ids of a worker process, which its later tasks go on using."""
-    return WordIds(tokenizer)
+    return WordIds(tokenizer, cache_size)
 
 
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
@@ -163,7 +164,13 @@ def _rows(placed: list[tuple[Piece, int, int]], first: int) -> pa.RecordBatch:
 
 
 def packed_sequences(
-    docs: DataFrame, tokenizer_path: str, end_id: int = 2, size: int = 4096, width: int = 1024
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int = 2,
+    size: int = 4096,
+    width: int = 1024,
+    cache_size: int = CACHE_SIZE,
+    keep_cache: bool = True,
 ) -> DataFrame:
     """Tokenize all documents and pack them into sequences of ``size`` tokens.
 
@@ -176,13 +183,17 @@ def packed_sequences(
     All sequences are full except for the last few of each task, whose lengths
     are powers of two, so that no sequence needs padding. Repeated rows are
     packed as often as they occur; other columns are ignored.
+
+    ``cache_size`` is how many words' ids are remembered. With ``keep_cache``
+    a worker keeps them for its later tasks, which saves time when packing is
+    all it does; without, their memory is free for the steps that follow.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = file.read()
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _worker_ids(tokenizer)
+        words = _worker_ids(tokenizer, cache_size) if keep_cache else WordIds(tokenizer, cache_size)
         next_sequence = TaskContext.get().partitionId() << 33
         pool, tokens = [], 0
         for batch in batches:

@@ -2,6 +2,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from corpus import ODD_TEXTS, documents, prose
@@ -25,11 +26,12 @@ def test_counts_equal_the_encoder(spark):
     assert token_counts(documents(spark, []), path("piece_bpe_32k.model")).count() == 0
 
 
-def test_packing_round_trip(spark):
+@pytest.mark.parametrize("cache", [{}, {"cache_size": 50, "keep_cache": False}])
+def test_packing_round_trip(spark, cache):
     encoder = Tokenizer.from_file(path("word_bpe_49k.json"))
     pieces, sequences = defaultdict(list), defaultdict(list)
     docs = documents(spark, TEXTS, extra=True).repartition(2, "doc_id")
-    for row in packed_sequences(docs, path("word_bpe_49k.json"), size=1024).collect():
+    for row in packed_sequences(docs, path("word_bpe_49k.json"), size=1024, **cache).collect():
         ids = np.frombuffer(row["ids"], "<u4").tolist()
         assert len(ids) == row["length"] > 0
         pieces[row["doc_id"]].append((row["start"], ids, row["doc_tokens"]))
