@@ -2,7 +2,7 @@
 
 Every job takes ``(spark, data_dir)``, where ``data_dir`` holds the input
 tables as ``<name>.parquet`` (``product_rows``, ``api_pages``,
-``filter_picks``), and returns a DataFrame. Jobs on the catalogue build the
+``filter_picks``, ``label_entries``), and returns a DataFrame. Jobs on the catalogue build the
 enriched product set once per session and input (a checkpointed frame) and
 answer from the three catalogue tables projected from it, the way the batch
 job stores them.
@@ -29,6 +29,7 @@ from nutriframe.plans import (
     dashboard,
     enrich,
     exploration,
+    history,
     insights,
     models,
     pages,
@@ -40,6 +41,7 @@ from nutriframe.sources import tables as table_store
 from nutriframe.sources.feed import (
     read_api_pages,
     read_filter_picks,
+    read_label_entries,
     read_product_rows,
     stream_source,
     table_path,
@@ -75,6 +77,10 @@ def filter_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_filter_picks(spark, table_path(data_dir, "filter_picks"))
 
 
+def label_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_label_entries(spark, table_path(data_dir, "label_entries"))
+
+
 def enriched_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched product set of ``product_rows``, built once per session and input file."""
     path = table_path(data_dir, "product_rows")
@@ -442,6 +448,15 @@ def brand_families(spark, data_dir):
     return brands.brand_families(product_rows(spark, data_dir))
 
 
+def brand_accent_variants(spark, data_dir):
+    return brands.brand_accent_variants(product_rows(spark, data_dir), label_entries(spark, data_dir))
+
+
+# History
+def product_history(spark, data_dir):
+    return history.product_history(product_rows(spark, data_dir))
+
+
 # Approximations
 def approx_brand_count(spark, data_dir):
     return approximate.approx_brand_count(catalogue(spark, data_dir).p)

@@ -1,12 +1,15 @@
-"""Brand-level views: nutrient profiles and brand families."""
+"""Brand-level views: nutrient profiles, brand families and accent variants."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import unicodedata
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from nutriframe import schema
-from nutriframe.functions import strip_unicode_space
+from nutriframe.functions import normalize_brand, strip_unicode_space
 from nutriframe.operators.components import connected_components
 
 
@@ -58,3 +61,34 @@ def brand_families(rows: DataFrame) -> DataFrame:
     return components.join(sizes, "component").select(
         F.col("node").alias("brand"), F.col("component").alias("family"), "family_size"
     )
+
+
+def without_accents(text: Column) -> Column:
+    """The text without nonspacing marks, composed again; letters that have no decomposition stay."""
+
+    def plain(value: str | None) -> str | None:
+        if value is None:
+            return None
+        letters = (c for c in unicodedata.normalize("NFD", value) if unicodedata.category(c) != "Mn")
+        return unicodedata.normalize("NFC", "".join(letters))
+
+    return F.udf(plain, StringType(), useArrow=True)(text)
+
+
+def brand_accent_variants(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Catalogue brands that differ from another one only in accents, with their rows per source.
+
+    The catalogue keeps such brands apart; this list helps to decide whether to
+    fold them. Rows are counted per brand first, so accents are removed once
+    per distinct brand.
+    """
+    brand = normalize_brand(F.col("brands")).alias("brand")
+    feed = rows.where("brands IS NOT NULL").select(brand, F.lit(1).alias("feed"), F.lit(0).alias("label"))
+    typed = labels.where("brands IS NOT NULL").select(brand, F.lit(0).alias("feed"), F.lit(1).alias("label"))
+    sizes = feed.unionByName(typed).groupBy("brand").agg(F.sum("feed").alias("feed_rows"), F.sum("label").alias("label_rows"))
+    return (
+        sizes.withColumn("plain_brand", without_accents(F.col("brand")))
+        .withColumn("variants", F.count("*").over(Window.partitionBy("plain_brand")))
+        .where("variants > 1")
+        .select("brand", "plain_brand", "variants", "feed_rows", "label_rows")
+    )

@@ -92,6 +92,15 @@ FEED_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in NUTRIENTS]
 )
 
+LABEL_ENTRIES_SCHEMA = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("entered_at", T.TimestampType()),
+        T.StructField("product_code", T.StringType()),
+        T.StructField("brands", T.StringType()),
+    ]
+)
+
 API_PAGES_SCHEMA = T.StructType(
     [
         T.StructField("landing_id", T.LongType()),

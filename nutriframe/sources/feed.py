@@ -1,4 +1,4 @@
-"""Readers of the input tables: the product feed, landed API pages and dashboard filter picks."""
+"""Readers of the input tables: the product feed, landed API pages, dashboard filter picks and label entries."""
 
 from __future__ import annotations
 
@@ -27,6 +27,11 @@ def read_filter_picks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema.FILTER_PICKS_SCHEMA).parquet(path)
 
 
+def read_label_entries(spark: SparkSession, path: str) -> DataFrame:
+    """Brands typed in from product labels, one row per entry."""
+    return spark.read.schema(schema.LABEL_ENTRIES_SCHEMA).parquet(path)
+
+
 def stream_source(data_dir: str, name: str) -> str:
     """A path pattern a file stream can watch for table ``name`` (a folder of files, or the single file)."""
     base = data_dir.rstrip("/")
