@@ -1,5 +1,5 @@
 from nutriframe.llm.html_text import main_texts, without_shared_lines
-from nutriframe.llm.license_scan import file_licences
+from nutriframe.llm.license_scan import TEXTS, file_licences
 
 
 def test_licences_are_stated_or_inherited(spark):
@@ -26,6 +26,27 @@ def test_licences_are_stated_or_inherited(spark):
     assert file_licences(spark.createDataFrame([], "path string, text string")).count() == 0
 
 
+def test_full_texts_headers_and_notices_in_long_lines(spark):
+    full = {licence: f"Copyright (c) 2020 A. Nobody\n\n{text}\n" for licence, text in TEXTS}
+    header = (
+        "# This program is free software; you can redistribute it and/or modify it\n# under the terms of the GNU {}General Public"
+        "\n# License as published by the Free Software Foundation; either\n# version {} of the License, or (at your option) any later"
+    )
+    files = [(f"{licence}/LICENSE", text, licence) for licence, text in full.items()]
+    files += [(f"{licence}/src/a.c", "int a;", licence) for licence in full]
+    files += [
+        ("2.py", header.format("", "2"), "GPL-2.0"), ("3.py", header.format("", "3"), "GPL-3.0"),
+        ("l.py", header.format("Lesser ", "2.1"), "LGPL-2.1"), ("a.py", header.format("Affero ", "3"), "AGPL-3.0"),
+        ("min.js", f"{'a=b;' * 50}/*! Released under the MIT license */{'c d;' * 500}", "MIT"),
+        ("x.c", "// SPDX-License-Identifier: Apache-2.0\nint x;", "Apache-2.0"),
+        ("COPYING-3", "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n see version 3 of the GNU Affero General Public License", "GPL-3.0"),
+        ("no.txt", "under the GNU General Public License, as ever", "GPL-3.0"),
+        ("sub/LICENSE", "Permission is hereby granted, free of charge, to look at this licence.", "GPL-3.0"),
+    ]
+    got = file_licences(spark.createDataFrame([file[:2] for file in files], "path string, text string")).collect()
+    assert {r["path"]: r["licence"] for r in got} == {path: licence for path, _, licence in files}
+
+
 def texts(spark, pages):
     got = main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     assert len(got) == len(pages)
