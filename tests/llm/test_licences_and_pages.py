@@ -63,6 +63,19 @@ def test_marked_articles(spark):
     assert got == {1: "Tea & milk one two three four five", 2: "", 3: "", 4: ""}
 
 
+def test_left_out_end_tags_and_ids_made_from_headings(spark):
+    pages = [
+        "<article><p class='share'>Share<p>tea<p>milk</article><p>end",
+        "<article><ul><li class='ad'>Buy<li>tea</ul><dl><dt class='promo'>x<dd>milk</dl></article>",
+        "<article><table><tr><td class='ad'>Buy<td>tea<tr><td>milk</table></article>",
+        "<article><div><p class='share'>Share</div>tea milk</article>",
+        "<title>T</title><head><meta charset='utf-8'><article>tea milk</article>",
+        "<article><section id='related-work'>tea</section><h2 id='search'>milk</h2><div class='site-header'>x</div></article>",
+    ]
+    got = texts(spark, [(n, f"http://h/{n}", page) for n, page in enumerate(pages)])
+    assert set(got.values()) == {"tea milk"}
+
+
 def test_shared_lines_of_the_nearest_page_go(spark):
     page = lambda own: f"<p>Our shop</p><div>{own}</div><p>Call us</p>"
     got = texts(spark, [(1, "http://h/x/1", page("tea")), (2, "http://h/x/2", page("milk")), (3, "http://other/1", page("rum"))])
