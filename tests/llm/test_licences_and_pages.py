@@ -82,6 +82,18 @@ def test_shared_lines_of_the_nearest_page_go(spark):
     assert got == {1: "tea", 2: "milk", 3: "Our shop rum Call us"}
 
 
+def test_copies_of_an_article_are_no_comparison(spark):
+    article = "<p>Tea is made from leaves, milk comes from cows, and this goes on for quite a while.</p>"
+    page = lambda own: f"<p>Our shop</p>{own}<p>Call us</p>"
+    pages = [(n, f"http://h/x/tea?ref={n}", page(article)) for n in range(4)]
+    alone = texts(spark, pages)
+    assert set(alone.values()) == {"Our shop " + article[3:-4] + " Call us"}
+    pages += [(4, "http://h/x/tea/print", f"{article}<p>p. 1</p>"), (5, "http://h/y/rum", page("<p>Rum is made from sugar cane.</p>"))]
+    got = texts(spark, pages)
+    assert {got[n] for n in range(4)} == {article[3:-4]}
+    assert article[3:-4] in got[4] and got[5] == "Rum is made from sugar cane."
+
+
 def test_alignment_keeps_order():
     assert without_shared_lines(list("abcbd"), list("xbbd")) == ["a", "c"]
     assert without_shared_lines(list("ab"), []) == ["a", "b"]
