@@ -21,9 +21,15 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of near-duplicates."""
-    copies = near_duplicates.near_duplicates(docs).where("NOT kept AND doc_id IS NOT NULL")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of every group of documents that are at least 80 % similar, also of rows that repeat an id."""
+    # A row without an id is known by its text and comes after all others.
+    known = F.coalesce(F.col("doc_id").cast("long"), F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("text"), 2))
+    rows = docs.select(known.alias("known"), F.struct(*docs.columns).alias("row"))
+    found = near_duplicates.near_duplicates(docs.select(known.alias("doc_id"), "text"), percent=80)
+    ids = found.groupBy(F.col("doc_id").alias("known")).agg(F.max("kept").alias("kept"), F.count("*").alias("copies"))
+    single = rows.join(ids.where("NOT kept OR copies > 1"), "known", "left_anti").select("row.*")
+    repeated = rows.join(ids.where("kept AND copies > 1"), "known", "left_semi")
+    return single.unionByName(repeated.groupBy("known").agg(F.min_by("row", "row.text").alias("row")).select("row.*"))
 
 
 def delete_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
