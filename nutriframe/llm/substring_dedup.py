@@ -1,10 +1,11 @@
 """Removal of passages that other documents already hold.
 
-Texts are cut where a gear rolling hash over the last 16 bytes says so, hence at
-the same places of a passage wherever it stands and whatever was inserted before
-it. Every chunk has a digest; its first occurrence (smallest doc_id, then
-position) stays, later ones are marked. Marked chunks that follow each other form
-a run, and runs of at least ``MIN_WORDS`` words are deleted.
+Texts, with their words joined by single spaces, are cut where a gear rolling hash
+over the last 16 bytes says so, hence at the same places of a passage wherever it
+stands, however it is wrapped and whatever was inserted before it. Every chunk has a
+digest; its first occurrence (smallest doc_id, then position) stays, later ones are
+marked. Marked chunks that follow each other form a run, and runs of at least
+``MIN_WORDS`` words are deleted.
 """
 
 from __future__ import annotations
@@ -69,7 +70,8 @@ def chunk_spans(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for doc_id, value in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary())):
-            text = value.as_py()
+            # Line breaks and indentation are no part of a passage.
+            text = b" ".join(value.as_py().split())
             first, words, begins, ends = chunk_spans(text)
             digests = [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(begins.tolist(), ends.tolist())]
             yield pa.RecordBatch.from_arrays(

@@ -59,6 +59,16 @@ def test_later_copies_of_long_passages_go(spark):
         assert got[n]["others"]["value"] == "y"
 
 
+def test_passages_wrapped_at_another_width_go(spark):
+    passage = prose(600, 200).split()
+    lines = lambda width: "\n  ".join(" ".join(passage[n : n + width]) for n in range(0, 200, width))
+    texts = [f"{prose(601, 30)}\n{lines(9)}", f"{prose(602, 30)}\n{lines(7)}\n\n{prose(603, 30)}"]
+    got = {r["doc_id"]: r["text"] for r in deduplicated_passages(documents(spark, texts)).collect()}
+    assert got[0] == texts[0]
+    assert len(set(passage) & set(got[1].split())) < 40
+    assert prose(602, 30) in got[1] and prose(603, 30) in got[1]
+
+
 def test_odd_texts_keep_their_rows(spark):
     got = {r["doc_id"]: r["text"] for r in deduplicated_passages(documents(spark, ODD_TEXTS)).collect()}
     assert len(got) == len(ODD_TEXTS) and got[0] is None and got[1] == ""
