@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutriframe import schema
+from nutriframe.config import materialize
 from nutriframe.plans.enrich import clean, clean_ctes_sql, enrich
 from nutriframe.sources.api_pages import (
     USABLE_SQL,
     flatten_products,
     flattened_products_sql,
+    products_and_rejects,
     quarantine,
     with_products,
 )
@@ -32,8 +33,11 @@ def quarantine_bad_pages(pages: DataFrame) -> DataFrame:
 
 def enriched_from_pages(pages: DataFrame) -> DataFrame:
     """The enriched product set of landed responses; the first product in arrival order wins per code."""
-    raw = flatten_products(pages, keep=("landing_id", "fetched_at")).withColumnRenamed("brands", "brand")
-    return enrich(clean(raw, keys=("product_code",), order=ARRIVAL_ORDER))
+    return _enriched(flatten_products(pages, keep=("landing_id", "fetched_at")))
+
+
+def _enriched(products: DataFrame) -> DataFrame:
+    return enrich(clean(products.withColumnRenamed("brands", "brand"), keys=("product_code",), order=ARRIVAL_ORDER))
 
 
 def build_product_tables(pages: DataFrame, root: str) -> DataFrame:
@@ -44,8 +48,10 @@ def build_product_tables(pages: DataFrame, root: str) -> DataFrame:
     previous contents stay readable but are no longer current) and returns
     the enriched rows that were stored.
     """
-    enriched = enriched_from_pages(pages)
-    write_tables(enriched, root, extra_tables={"quarantine": quarantine(pages)})
+    landing = ("landing_id", "run_id", "page", "status")
+    rows = materialize(products_and_rejects(pages, (*landing, "fetched_at")))
+    enriched = _enriched(rows.where("reason IS NULL"))
+    write_tables(enriched, root, extra_tables={"quarantine": rows.where("reason IS NOT NULL").select(*landing, "reason")})
     return enriched
 
 

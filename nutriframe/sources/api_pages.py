@@ -20,9 +20,9 @@ from nutriframe.functions import parse_number
 # Fast path: the product list as structs. Identity fields stay VARIANT so a non-string JSON value can be
 # told apart from a string; the nutrient bag is read as text, JSON numbers included.
 PRODUCT_FIELDS = "code: variant, product_name: variant, brands: variant, nutriments: map<string, string>"
-LISTING_SCHEMA = f"body struct<products: array<struct<{PRODUCT_FIELDS}>>>, _corrupt_record string"
+LISTING_SCHEMA = f"all array<struct<products: array<struct<{PRODUCT_FIELDS}>>>>, end bigint, _corrupt_record string"
 # Slow path, for bodies the fast path cannot type (for example a list element that is not an object).
-ENVELOPE_SCHEMA = "body struct<products: variant>, _corrupt_record string"
+ENVELOPE_SCHEMA = "all array<struct<products: variant>>, end bigint, _corrupt_record string"
 _STRICT = {
     "columnNameOfCorruptRecord": "_corrupt_record",
     "allowSingleQuotes": "false",
@@ -53,13 +53,22 @@ def _spread(pages: DataFrame) -> DataFrame:
 
 
 def _parse(layout: str) -> Column:
-    """The body as the only field of an object: the parser stops behind a complete object, and what follows it in
-    the body would go unnoticed otherwise."""
-    return F.from_json(F.concat(F.lit('{"body":'), "body", F.lit("}")), layout, _STRICT)
+    """The body as the first of two list elements, with its length behind the list.
+
+    The parser stops behind a complete document, so text after an object would
+    go unnoticed. Here it breaks the list, or the count or the length is off.
+    """
+    wrapped = F.concat(F.lit('{"all":['), "body", F.lit(',{}],"end":'), F.length("body"), F.lit("}"))
+    return F.from_json(wrapped, layout, _STRICT)
 
 
 def _complete(parsed: Column) -> Column:
-    return parsed.isNotNull() & parsed["_corrupt_record"].isNull() & parsed["body"].isNotNull()
+    whole = parsed["_corrupt_record"].isNull() & (F.size(parsed["all"]) == 2) & (parsed["end"] == F.length("body"))
+    return F.coalesce(whole & parsed["all"][0].isNotNull(), F.lit(False))
+
+
+def _products(parsed: Column) -> Column:
+    return parsed["all"][0]["products"]
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
@@ -72,7 +81,7 @@ def _parsed(pages: DataFrame) -> DataFrame:
 
 
 def _slow_list(slow: Column) -> Column:
-    return F.when(_complete(slow), F.try_variant_get(slow["body"]["products"], "$", "array<variant>"))
+    return F.when(_complete(slow), F.try_variant_get(_products(slow), "$", "array<variant>"))
 
 
 def with_products(pages: DataFrame) -> DataFrame:
@@ -87,22 +96,27 @@ def with_products(pages: DataFrame) -> DataFrame:
     'unparsable' and 'no_products' and can still read odd product lists.
     """
     parsed = _parsed(pages)
-    slow_ok = _complete(F.col("_slow"))
-    n = F.when(F.col("_fast_ok"), F.size("_fast.body.products")).when(slow_ok, F.size(_slow_list(F.col("_slow"))))
-    n = F.when(n >= 0, n)
-    reason = (
-        F.when(F.col("status") != 200, F.lit(REASON_STATUS))
-        .when(~F.col("_fast_ok") & ~slow_ok, F.lit(REASON_UNPARSABLE))
-        .when(n.isNull(), F.lit(REASON_NO_PRODUCTS))
-    )
+    n = F.size(_products(F.col("_fast")))
+    n = F.when(F.col("_fast_ok"), n).otherwise(F.size(_slow_list(F.col("_slow"))))
     return (
-        parsed.withColumn("n_products", n)
-        .withColumn("reason", reason)
-        .withColumn("n_products", F.when(F.col("reason").isNull(), F.col("n_products")))
+        parsed.withColumn("reason", _reason())
+        .withColumn("n_products", F.when(F.col("reason").isNull(), n))
         .drop("_fast", "_fast_ok", "_slow")
     )
 
 
+def _reason() -> Column:
+    """Why a parsed landing yields no products, null when it does."""
+    listed = F.when(F.col("_fast_ok"), _products(F.col("_fast")).isNotNull()).otherwise(
+        _slow_list(F.col("_slow")).isNotNull()
+    )
+    return (
+        F.when(F.col("status") != 200, F.lit(REASON_STATUS))
+        .when(~F.col("_fast_ok") & ~_complete(F.col("_slow")), F.lit(REASON_UNPARSABLE))
+        .when(~listed, F.lit(REASON_NO_PRODUCTS))
+    )
+
+
 def quarantine(pages: DataFrame) -> DataFrame:
     """One row per unusable landing: landing_id, run_id, page, status and the reason.
 
@@ -162,8 +176,21 @@ def flatten_products(pages: DataFrame, keep: tuple[str, ...] = ("landing_id",))
     therefore parsed once, and no filter on a parsed column exists that the
     optimizer could push below the spread of the landings into the scan.
     """
-    parsed = _parsed(pages.where(F.col("status") == 200))
-    fast_type = parsed.schema["_fast"].dataType["body"].dataType["products"].dataType.elementType.simpleString()
+    return _flatten(_parsed(pages.where(F.col("status") == 200)), keep, F.lit(None).cast("string")).drop("reason")
+
+
+def products_and_rejects(pages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """The rows of ``flatten_products`` and one row with a ``reason`` per unusable landing, from one parse of the bodies.
+
+    Save the result before splitting it by ``reason``: a filter would be pushed
+    down to the landings and parse them again.
+    """
+    parsed = _parsed(pages).withColumn("reason", _reason())
+    return _flatten(parsed, keep, F.col("reason"))
+
+
+def _flatten(parsed: DataFrame, keep: tuple[str, ...], reason: Column) -> DataFrame:
+    fast_type = f"struct<{PRODUCT_FIELDS}>"
 
     def wrap_fast(e: Column) -> Column:
         return F.struct(e.alias("f"), F.lit(None).cast("variant").alias("s"))
@@ -171,13 +198,16 @@ def flatten_products(pages: DataFrame, keep: tuple[str, ...] = ("landing_id",))
     def wrap_slow(e: Column) -> Column:
         return F.struct(F.lit(None).cast(fast_type).alias("f"), e.alias("s"))
 
-    items = F.when(F.col("_fast_ok"), F.transform(F.col("_fast.body.products"), wrap_fast)).otherwise(
+    items = F.when(F.col("_fast_ok"), F.transform(_products(F.col("_fast")), wrap_fast)).otherwise(
         F.transform(_slow_list(F.col("_slow")), wrap_slow)
     )
-    exploded = parsed.select(*keep, "_fast_ok", F.posexplode(items).alias("position", "_item"))
+    nothing = F.array(F.struct(F.lit(None).cast(fast_type).alias("f"), F.lit(None).cast("variant").alias("s")))
+    items = F.when(reason.isNotNull(), nothing).otherwise(items)
+    exploded = parsed.select(*keep, "_fast_ok", reason.alias("reason"), F.posexplode(items).alias("position", "_item"))
     fast, slow = _fast_fields(F.col("_item.f")), _slow_fields(F.col("_item.s"))
     return exploded.select(
         *keep,
+        "reason",
         F.col("position").cast("int").alias("position"),
         *[F.when(F.col("_fast_ok"), a).otherwise(b).alias(name) for a, b, name in zip(fast, slow, _FLAT_NAMES)],
     )

@@ -49,6 +49,21 @@ def test_quarantine_reasons(spark):
     }
 
 
+def test_only_complete_objects_count_as_usable(spark):
+    """Bodies with text around or behind the object, made up for the test."""
+    complete = ['{"products":[]}', ' {"products":[],"end":1}\n', '{"products":[{"code":"]}"}]}']
+    broken = [
+        '{"products":[]}} trailing text', '{"products":[]},"x":{}', '{"products":[]} x', '{"products":[]},{}',
+        '{"products":[]},{}],"end":1}', '[{"products":[]}]', '"products"', "null", "5", "",
+    ]
+    rows = [(n, 1, "chocolates", n, 200, T0, T0, body) for n, body in enumerate(complete + broken)]
+    frame = spark.createDataFrame(rows, schema.API_PAGES_SCHEMA)
+    assert {r["landing_id"]: r["reason"] for r in quarantine(frame).collect()} == {
+        n: "unparsable" for n in range(len(complete), len(rows))
+    }
+    assert [r["product_code"] for r in flatten_products(frame).collect()] == ["]}"]
+
+
 def test_flattening_keeps_every_element_and_types(spark):
     rows = flatten_products(_pages(spark)).orderBy("landing_id", "position").collect()
     assert [(r["landing_id"], r["position"]) for r in rows] == [(1, 0), (1, 1), (1, 2), (1, 3), (11, 0)]
