@@ -50,22 +50,29 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double") * 100.0, whole.cast("double"))
 
 
-def rounded_mean(value: Column) -> Column:
+def rounded_mean(value: Column, copies: Column | None = None) -> Column:
     """Aggregate: mean of a double column, rounded half to even to two decimals.
 
     The mean is exact before it is rounded, so neither the order of the rows nor
     their partitioning moves a tie: each value counts as the shortest decimal
     number that gives its double. If a value does not fit into 16 digits before
-    and 8 behind the point, the plain double mean is rounded instead.
+    and 8 behind the point, the plain double mean is rounded instead. With
+    ``copies``, a row stands for that many equal values.
     """
     exact = value.try_cast("decimal(24,8)")
-    n = F.count(value)
+    if copies is None:
+        n, total, plain = F.count(value), F.sum(exact), F.avg(value)
+    else:
+        n = F.coalesce(F.sum(F.when(value.isNotNull(), copies)), F.lit(0))
+        total = F.sum(exact * copies.cast("decimal(13,0)")).cast("decimal(34,8)")
+        plain = F.try_divide(F.sum(value * copies), n)
     some = F.nullif(n, F.lit(0))
-    hundredfold = F.sum(exact) * F.lit(100).cast("decimal(3,0)")
+    hundredfold = total * F.lit(100).cast("decimal(3,0)")
     whole, rest = F.call_function("div", hundredfold, some), F.abs(hundredfold % some) * 2
     up = (rest > some) | ((rest == some) & (whole % 2 != 0))
     rounded = (whole + F.when(up, F.signum(hundredfold)).otherwise(0)) / 100.0
-    return F.when(F.count_if(exact.cast("double") == value) == n, rounded).otherwise(round_half_even(F.avg(value), 2))
+    all_exact = F.count_if(exact.cast("double") == value) == F.count(value)
+    return F.when(all_exact, rounded).otherwise(round_half_even(plain, 2))
 
 
 def rounded_mean_sql(column: str, condition: str = "true") -> str:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nutriframe.config import fresh_path
 from nutriframe.plans import (
+    alternatives,
     approximate,
     brands,
     catalog,
@@ -31,9 +32,12 @@ from nutriframe.plans import (
     exploration,
     history,
     insights,
+    merge,
     models,
     pages,
     quality,
+    refresh,
+    trends,
     upsert,
     usage,
 )
@@ -398,6 +402,23 @@ def build_product_tables(spark, data_dir, root: str | None = None):
     return upsert.stored_enriched(spark, root)
 
 
+def refresh_stored_catalog(spark, data_dir, location: str | None = None, since=None):
+    """Refresh the catalogue stored at ``location`` with all landed responses and report what changed.
+
+    If none is stored there yet, one of the responses landed up to ``since`` (by
+    default a week before the latest) is stored first.
+    """
+    location = location or fresh_path(spark, "catalogue")
+    landed = api_pages(spark, data_dir)
+    if table_store.current_snapshot(spark, location) is None:
+        refresh.store_catalogue(refresh.landed_until(landed, since), location)
+    return refresh.refresh_stored_catalogue(landed, location)
+
+
+def catalog_versions(spark, data_dir, location: str | None = None, keep: int = 3):
+    return refresh.monthly_versions(api_pages(spark, data_dir), location or fresh_path(spark, "catalogue"), keep)
+
+
 def run_completeness(spark, data_dir):
     return pages.run_completeness(api_pages(spark, data_dir))
 
@@ -457,6 +478,21 @@ def product_history(spark, data_dir):
     return history.product_history(product_rows(spark, data_dir))
 
 
+def weekly_kpi_backfill(spark, data_dir):
+    return trends.weekly_kpi_backfill(product_rows(spark, data_dir))
+
+
+# Recommendations and merged records
+def healthier_alternatives(spark, data_dir):
+    return alternatives.healthier_alternatives(enriched_products(spark, data_dir), product_rows(spark, data_dir))
+
+
+def merge_product_sources(spark, data_dir):
+    return merge.merge_product_sources(
+        product_rows(spark, data_dir), api_pages(spark, data_dir), label_entries(spark, data_dir)
+    )
+
+
 # Approximations
 def approx_brand_count(spark, data_dir):
     return approximate.approx_brand_count(catalogue(spark, data_dir).p)

@@ -65,20 +65,27 @@ def clean(
     keys: Sequence[str] = ("product_code",),
     order: Sequence[str] = ("ingest_seq",),
     group_cols: Sequence[str] = (),
+    filled: str | None = None,
 ) -> DataFrame:
     """Steps 1-5 on a raw product frame.
 
     ``group_cols`` (for example ``("category",)``) cleans every group on its
     own: the first arrival is taken per group and code, and medians are per group.
+    ``filled`` names an extra column that lists the nutrients filled by step 4.
     """
     group_cols = list(group_cols)
     complete = complete_first_arrivals(raw, group_cols + [k for k in keys if k not in group_cols], order)
-    complete = materialize(complete.select(*group_cols, *schema.CLEAN_COLUMNS))
+    kept = [*group_cols, *schema.CLEAN_COLUMNS]
+    if filled:
+        missing = F.array_compact(F.array(*[F.when(F.col(n).isNull(), F.lit(n)) for n in schema.NUTRIENTS]))
+        complete = complete.withColumn(filled, missing)
+        kept.append(filled)
+    complete = materialize(complete.select(kept))
     if group_cols:
         imputed = impute_group_medians(complete, schema.NUTRIENTS, group_cols)
     else:
         imputed = impute_medians(complete, schema.NUTRIENTS)
-    return normalize_brands(imputed).select(*group_cols, *schema.CLEAN_COLUMNS)
+    return normalize_brands(imputed).select(kept)
 
 
 def clean_products(rows: DataFrame) -> DataFrame:

@@ -31,13 +31,24 @@ def quarantine_bad_pages(pages: DataFrame) -> DataFrame:
     return quarantine(pages)
 
 
-def enriched_from_pages(pages: DataFrame) -> DataFrame:
-    """The enriched product set of landed responses; the first product in arrival order wins per code."""
-    return _enriched(flatten_products(pages, keep=("landing_id", "fetched_at")))
+LANDING = ("landing_id", "run_id", "page", "status")
 
 
-def _enriched(products: DataFrame) -> DataFrame:
-    return enrich(clean(products.withColumnRenamed("brands", "brand"), keys=("product_code",), order=ARRIVAL_ORDER))
+def parsed_landings(pages: DataFrame) -> DataFrame:
+    """The products of all landings, and a row with a reason per unusable one, saved so that bodies are parsed once."""
+    return materialize(products_and_rejects(pages, (*LANDING, "fetched_at", "landed_at")))
+
+
+def enriched_from_pages(parsed: DataFrame, filled: str | None = None) -> DataFrame:
+    """The enriched product set of parsed landings; the first product in arrival order wins per code."""
+    raw = parsed.where("reason IS NULL").withColumnRenamed("brands", "brand")
+    cleaned = clean(raw, keys=("product_code",), order=ARRIVAL_ORDER, filled=filled)
+    return enrich(cleaned, [filled] if filled else [])
+
+
+def rejected_landings(parsed: DataFrame) -> DataFrame:
+    """The unusable ones among parsed landings, with the reason."""
+    return parsed.where("reason IS NOT NULL").select(*LANDING, "reason")
 
 
 def build_product_tables(pages: DataFrame, root: str) -> DataFrame:
@@ -48,10 +59,9 @@ def build_product_tables(pages: DataFrame, root: str) -> DataFrame:
     previous contents stay readable but are no longer current) and returns
     the enriched rows that were stored.
     """
-    landing = ("landing_id", "run_id", "page", "status")
-    rows = materialize(products_and_rejects(pages, (*landing, "fetched_at")))
-    enriched = _enriched(rows.where("reason IS NULL"))
-    write_tables(enriched, root, extra_tables={"quarantine": rows.where("reason IS NOT NULL").select(*landing, "reason")})
+    parsed = parsed_landings(pages)
+    enriched = enriched_from_pages(parsed)
+    write_tables(enriched, root, extra_tables={"quarantine": rejected_landings(parsed)})
     return enriched
 
 

@@ -6,14 +6,18 @@ then appends its id to ``<root>/_commits``. Readers take the newest committed
 refresh, so the tables are replaced as one unit: a reader never sees a new
 product table next to an old metric table. A refresh that stops before its
 commit leaves the previous tables current and does not get in the way of the
-next one. Nothing is deleted: folders of older refreshes, and of refreshes
-that never committed, stay until an operator removes them.
+next one. Every refresh is a version that can still be read by its number.
+
+A job that refreshes often can ask to keep only its latest versions. It then
+removes folders that it wrote itself, never those of other jobs, and leaves at
+least the version before the current one for readers that are still at work.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -76,10 +80,22 @@ def _commits(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def _newest(spark: SparkSession, root: str) -> tuple[int, str] | None:
+# Refreshes this process committed, oldest first, by the folder they are stored under.
+_written: dict[str, list[str]] = defaultdict(list)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _newest(spark: SparkSession, root: str, version: int | None = None) -> tuple[int, str] | None:
+    """Number and name of the newest refresh, or of the newest one with a given number."""
     commits = _commits(spark, root)
     if commits is None:
         return None
+    if version is not None:
+        commits = commits.where(F.col("snapshot") == version)
     row = commits.agg(F.max(F.struct("snapshot", "refresh")).alias("newest")).first()
     return tuple(row["newest"]) if row["newest"] else None
 
@@ -95,6 +111,7 @@ def write_tables(
     root: str,
     partition_by: Sequence[str] = (),
     extra_tables: dict[str, DataFrame] | None = None,
+    keep: int | None = None,
 ) -> DataFrame:
     """Store product_info, nutrient_info and derived_metrics as a new refresh and commit it.
 
@@ -102,9 +119,12 @@ def write_tables(
     column. The folders are named after a marked copy of it, because a folder
     name cannot tell an empty text from null, or ``007`` from 7.
     ``extra_tables`` (for example a quarantine) are written by the same
-    refresh. Returns one row per written table with its row count. Writing
-    the same input twice leaves the same current tables.
+    refresh. ``keep`` (at least 2) removes all but the latest versions that this
+    process wrote under ``root``. Returns one row per written table with its row
+    count. Writing the same input twice leaves the same current tables.
     """
+    if keep is not None and keep < 2:
+        raise ValueError("keep at least 2 versions, as readers may still use the one before the current")
     spark = enriched.sparkSession
     previous = current_snapshot(spark, root)
     snapshot = 1 if previous is None else previous + 1
@@ -128,21 +148,27 @@ def write_tables(
     now = int(time.time() * 1000)
     commit = spark.createDataFrame([(snapshot, refresh, now, name, n) for name, n in counts], _COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").parquet(f"{root}/_commits")
+    mine = _written[root]
+    mine.append(refresh)
+    while keep is not None and len(mine) > keep:
+        for name, _ in counts:
+            _delete(spark, f"{root}/{name}/{mine[0]}")
+        del mine[0]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table (for example the quarantine) of the newest committed refresh."""
-    newest = _newest(spark, root)
+def read_table(spark: SparkSession, root: str, name: str, version: int | None = None) -> DataFrame:
+    """One table (for example the quarantine) of the newest committed refresh, or of an earlier version."""
+    newest = _newest(spark, root, version)
     if newest is None:
         raise FileNotFoundError(f"no committed tables under {root}")
     stored = spark.read.parquet(f"{root}/{name}/{newest[1]}")
     return stored.drop(*[c for c in stored.columns if c.startswith(_FOLDER)])
 
 
-def read_tables(spark: SparkSession, root: str) -> CatalogueTables:
-    """The three tables of the newest committed refresh."""
-    return CatalogueTables(*[read_table(spark, root, name) for name in TABLE_NAMES])
+def read_tables(spark: SparkSession, root: str, version: int | None = None) -> CatalogueTables:
+    """The three tables of the newest committed refresh, or of an earlier version."""
+    return CatalogueTables(*[read_table(spark, root, name, version) for name in TABLE_NAMES])
 
 
 # Reference SQL of the row counts a write reports, over the catalogue CTEs.
