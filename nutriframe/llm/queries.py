@@ -18,6 +18,7 @@ from nutriframe.llm import (
     language_id,
     near_duplicates,
     packing,
+    periodic_runs,
     quality_rules,
     substring_dedup,
     token_counts,
@@ -107,3 +108,21 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page and its length."""
     found = html_text.main_texts(read(spark, data_dir, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """Figures of the periodic runs in every document, its longest run, and checksums of all runs and of the text without them."""
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"])))
+    line = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    found = periodic_runs.collapse_runs(docs).select("*", longest.alias("longest"))
+    length = -F.col("longest.col1")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("longest.start").alias("start"),
+        length.alias("length"),
+        F.col("longest.period").alias("period"),
+        F.floor(1000 * length / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(line, lambda text: F.concat(text, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
