@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriframe.llm import (
+    conversation_repair,
     decontamination,
     html_text,
     language_id,
@@ -24,6 +25,7 @@ from nutriframe.llm import (
     token_counts,
     toxicity,
 )
+from nutriframe.llm.scratch import Scratch
 
 # Tokens beyond which a document does not fit into one training sequence.
 SEQUENCE_TOKENS = 4096
@@ -126,3 +128,19 @@ def document_runs(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform(line, lambda text: F.concat(text, F.lit("\n"))), ""), 256).alias("runs_sha256"),
         F.sha2("text", 256).alias("collapsed_sha256"),
     )
+
+
+def repaired_conversations(rows: DataFrame) -> DataFrame:
+    """Faults of every conversation, the edits that repair it, and a checksum of the repaired messages."""
+    with Scratch(rows.sparkSession, "conversations") as scratch:
+        found = conversation_repair.repair_conversations(rows, scratch)
+        line = F.concat_ws(":", "role", "text").alias("line")
+        lines = F.array_sort(F.collect_list(F.struct("slice", "step", line)))
+        whole = F.array_join(F.transform(lines, lambda message: message["line"]), "\n")
+        checksums = found.messages.groupBy("conv_id").agg(F.sha2(whole, 256).alias("repaired_sha256"))
+        same = F.col("s.conv_id").eqNullSafe(F.col("c.conv_id"))
+        result = found.summary.alias("s").join(checksums.alias("c"), same, "left").select(
+            "s.conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+            F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+        )
+        return scratch.keep(result)
