@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriframe.llm import (
@@ -20,6 +20,7 @@ from nutriframe.llm import (
     near_duplicates,
     packing,
     periodic_runs,
+    personal_data,
     quality_rules,
     substring_dedup,
     token_counts,
@@ -144,3 +145,14 @@ def repaired_conversations(rows: DataFrame) -> DataFrame:
             F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
         )
         return scratch.keep(result)
+
+
+def documents_with_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a checksum of what strict rules find, and all spans."""
+    found = personal_data.personal_data(read(spark, data_dir, "documents")).withColumn("ruled", F.filter("spans", lambda span: span["by_rule"]))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    counts = [F.size(F.filter("ruled", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.RULED]
+    return found.select("doc_id", *counts, F.sha2(listed("ruled"), 256).alias("base_sha256"), listed("spans").alias("spans"))
