@@ -305,9 +305,12 @@ def personal_data(docs: DataFrame) -> DataFrame:
     is shuffled and any text can be worked on again by itself.
     """
     named = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text")
-    sample = named.where("text IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id", F.length("text")).limit(SAMPLE_TEXTS)
+    # Only ids and a few words of each text reach the driver.
+    order = named.where("text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = [row["doc_id"] for row in order.limit(SAMPLE_TEXTS).collect()]
     pure = F.array_distinct(F.regexp_extract_all("text", F.lit(r"(?U)\b\p{Alpha}{1,20}\b"), 0))
-    words = sorted({word for row in sample.select(F.slice(pure, 1, 100).alias("words")).collect() for word in row["words"]})
+    sample = named.where(F.col("doc_id").isin(chosen)).select(F.slice(pure, 1, 100).alias("words")).limit(SAMPLE_TEXTS)
+    words = sorted({word for row in sample.collect() for word in row["words"] or []})
     model = train(words)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
