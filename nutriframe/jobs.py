@@ -32,6 +32,7 @@ from nutriframe.plans import (
     exploration,
     history,
     insights,
+    label_brands,
     merge,
     models,
     pages,
@@ -53,6 +54,7 @@ from nutriframe.sources.feed import (
 from nutriframe.streaming import feed as feed_stream
 from nutriframe.streaming import pages as pages_stream
 from nutriframe.streaming import picks as picks_stream
+from nutriframe.streaming import visits as visits_stream
 
 _lock = threading.Lock()
 _enriched_cache: dict[tuple, DataFrame] = {}
@@ -473,6 +475,10 @@ def brand_accent_variants(spark, data_dir):
     return brands.brand_accent_variants(product_rows(spark, data_dir), label_entries(spark, data_dir))
 
 
+def match_label_brands(spark, data_dir):
+    return label_brands.match_label_brands(enriched_products(spark, data_dir), label_entries(spark, data_dir))
+
+
 # History
 def product_history(spark, data_dir):
     return history.product_history(product_rows(spark, data_dir))
@@ -550,6 +556,13 @@ def stream_filter_pick_counts(spark, data_dir, root: str | None = None):
     )
 
 
+def stream_dashboard_visits(spark, data_dir, root: str | None = None, gap_hours: float = 24):
+    out = root or fresh_path(spark, "stream_visits")
+    return visits_stream.stream_dashboard_visits(
+        spark, stream_source(data_dir, "filter_picks"), f"{out}/parts", f"{out}/_checkpoint", gap_hours
+    )
+
+
 # Consistency checks of the delivered data
 def nutrient_outliers(spark, data_dir):
     return consistency.nutrient_outliers_of_feed(product_rows(spark, data_dir))

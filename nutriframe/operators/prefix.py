@@ -37,3 +37,25 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str = "pri
     return joined.withColumn(out_col, F.greatest("_in_range_max", "_before_max")).drop(
         "_range", "_in_range_max", "_before_max"
     )
+
+
+def ranks(df: DataFrame, group_col: str, order_col: str, out_col: str = "rank", ranges: int | None = None) -> DataFrame:
+    """Add ``out_col``: the place of each row within its group by ``order_col``, from 1.
+
+    As above, no task sees a whole group: rows are numbered within balanced
+    ranges of the order, and each range adds the group's rows in earlier ones.
+    """
+    if ranges is None:
+        ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(ranges, group_col, order_col).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(group_col).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy(group_col, "_range").agg(F.count("*").alias("_rows")).select(
+        group_col, "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
+    )
+    within = F.row_number().over(Window.partitionBy("_range", group_col).orderBy(order_col))
+    return (
+        ranged.withColumn("_within", within)
+        .join(before, [group_col, "_range"])
+        .withColumn(out_col, F.col("_before") + F.col("_within"))
+        .drop("_range", "_within", "_before")
+    )

@@ -7,11 +7,12 @@ equality predicates that Catalyst pushes towards the scans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutriframe import schema
 from nutriframe.functions import percent, round_half_even, rounded_mean, rounded_mean_sql
+from nutriframe.operators.prefix import ranks
 
 FACETS = ("brand", "calorie_category", "sugar_category")
 
@@ -54,8 +55,7 @@ NORMALIZED_VIEW_SQL = (
 def facet_options(view: DataFrame) -> DataFrame:
     """The choices of the three filters: 'All' first (sort_order 0), then distinct values in code-point order.
 
-    The distinct values per facet are what one drop-down lists, so each
-    facet's ranking window holds a bounded number of rows.
+    Brands grow with the catalogue, so they are numbered range by range.
     """
     values = (
         view.select(*FACETS)
@@ -63,7 +63,7 @@ def facet_options(view: DataFrame) -> DataFrame:
         .where(F.col("value").isNotNull())
         .distinct()
     )
-    ranked = values.withColumn("sort_order", F.row_number().over(Window.partitionBy("facet").orderBy("value")))
+    ranked = ranks(values, "facet", "value", "sort_order")
     spark = view.sparkSession
     alls = spark.createDataFrame([(f, schema.ALL, 0) for f in FACETS], "facet string, value string, sort_order int")
     return alls.unionByName(ranked.withColumn("sort_order", F.col("sort_order").cast("int")))
