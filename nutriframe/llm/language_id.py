@@ -7,7 +7,6 @@ number of texts per language, its scores are then calibrated by one temperature.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -25,7 +24,6 @@ DOCS_PER_LANGUAGE = 600
 # Label of texts without a letter.
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _MULTIPLIERS = [np.uint32(m) for m in (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35)]
 
 
@@ -90,7 +88,7 @@ class LanguageModel:
         self.temperature = best_temperature(scores, labels[held_back])
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         chances = softmax(logits(self.weights, _vector(*gram_counts(text), self.rarity)) / self.temperature)
         best = int(chances.argmax())

@@ -32,7 +32,8 @@ CACHE_SIZE = 800_000
 # Text that is tokenized at a time; bounds the memory for its words.
 SLICE_BYTES = 8 << 20
 
-_WORD_END = r"([\pL\pN])([.,;:!?])"
+# Not behind a capital I with dot: in lower case it ends in a combining mark, which stays with the sign.
+_WORD_END = r"([^\PL\x{0130}]|\pN)([.,;:!?])"
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 

@@ -32,6 +32,9 @@ def test_undetermined_languages(spark):
     got = {r["doc_id"] - 1000: r["lang_pred"] for r in languages(docs, F.lit(True)).collect()}
     assert [n for n in range(len(ODD_TEXTS)) if got[n] == "und"] == [0, 1, 2, 8, 9]
     assert {r["lang_pred"] for r in languages(docs, F.lit(False)).collect()} == {"und"}
+    numbers = docs.unionByName(documents(spark, ["½ 5²", "① Ⅷ", "5 m²"]).selectExpr("doc_id + 9000 doc_id", "text", "string(null) lang"))
+    got = {r["doc_id"]: r["lang_pred"] for r in languages(numbers, F.lit(True)).where("doc_id >= 9000").collect()}
+    assert got[9000] == got[9001] == "und" != got[9002]
 
 
 def test_toxicity_of_texts_without_a_label(spark):

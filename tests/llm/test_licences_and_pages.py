@@ -76,6 +76,25 @@ def test_left_out_end_tags_and_ids_made_from_headings(spark):
     assert set(got.values()) == {"tea milk"}
 
 
+def test_marks_that_are_no_article(spark):
+    """In comments, scripts, sidebars and teasers; such pages keep all their text. Columns have names used inside."""
+    story = "<p>Tea is made from leaves, and milk comes from cows.</p><p>Both are drunk warm.</p>"
+    pages = [
+        f"<!-- <main> -->{story}", f"<script>'<article>'</script>{story}", f"<aside><article>x</article></aside>{story}",
+        f"<main></main>{story}", f"{story}<article>More</article>",
+    ]
+    frame = spark.createDataFrame(
+        [(n, f"http://{n}/a", page, "x", 1, "y") for n, page in enumerate(pages)],
+        "page_id long, url string, html string, text string, content int, lines string",
+    )
+    got = {r["page_id"]: r["text"] for r in main_texts(frame).collect()}
+    whole = "Tea is made from leaves, and milk comes from cows. Both are drunk warm."
+    assert got == {0: whole, 1: whole, 2: whole, 3: whole, 4: f"{whole} More"}
+    assert main_texts(frame.limit(0)).count() == 0
+    long = "word " * 200_000
+    assert texts(spark, [(1, "http://h/a", f"<article>{long}</article>"), (2, "http://i/a", long)]) == {1: long.strip(), 2: long.strip()}
+
+
 def test_shared_lines_of_the_nearest_page_go(spark):
     page = lambda own: f"<p>Our shop</p><div>{own}</div><p>Call us</p>"
     got = texts(spark, [(1, "http://h/x/1", page("tea")), (2, "http://h/x/2", page("milk")), (3, "http://other/1", page("rum"))])

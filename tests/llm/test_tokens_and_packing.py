@@ -9,7 +9,7 @@ from corpus import ODD_TEXTS, documents, prose
 from nutriframe.llm.packing import packed_sequences
 from nutriframe.llm.token_counts import token_counts
 
-TEXTS = [*ODD_TEXTS, "two  spaces ", " lead", "tail ", "line\nbreak \ttab", *(prose(n, 700) for n in range(40, 60))]
+TEXTS = [*ODD_TEXTS, "two  spaces ", " lead", "tail ", "line\nbreak \ttab", "İ. Kaya, İ, İx! 5.", *(prose(n, 700) for n in range(40, 60))]
 
 
 def path(name):
