@@ -484,6 +484,14 @@ def product_history(spark, data_dir):
     return history.product_history(product_rows(spark, data_dir))
 
 
+def brand_reformulation(spark, data_dir):
+    return history.brand_reformulation(product_history(spark, data_dir))
+
+
+def weekly_nutrient_drift(spark, data_dir):
+    return trends.weekly_nutrient_drift(product_rows(spark, data_dir))
+
+
 def weekly_kpi_backfill(spark, data_dir):
     return trends.weekly_kpi_backfill(product_rows(spark, data_dir))
 
@@ -493,6 +501,10 @@ def healthier_alternatives(spark, data_dir):
     return alternatives.healthier_alternatives(enriched_products(spark, data_dir), product_rows(spark, data_dir))
 
 
+def healthiest_products(spark, data_dir):
+    return alternatives.healthiest_products(enriched_products(spark, data_dir), product_rows(spark, data_dir))
+
+
 def merge_product_sources(spark, data_dir):
     return merge.merge_product_sources(
         product_rows(spark, data_dir), api_pages(spark, data_dir), label_entries(spark, data_dir)

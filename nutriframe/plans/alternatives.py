@@ -1,8 +1,8 @@
-"""Healthier alternatives: for sugary, high-calorie products the most similar product that is neither."""
+"""Healthier choices: similar products with less sugar, and the products that no other beats."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nutriframe import schema
@@ -23,6 +23,11 @@ def _subsets(words: str) -> Column:
     )
 
 
+def _categories(rows: DataFrame) -> DataFrame:
+    """The category of each code's first feed row."""
+    return first_arrivals(rows.select("product_code", "ingest_seq", "category")).drop("ingest_seq")
+
+
 def healthier_alternatives(enriched: DataFrame, rows: DataFrame) -> DataFrame:
     """One row per product high in both calories and sugar, with its best alternative.
 
@@ -39,12 +44,11 @@ def healthier_alternatives(enriched: DataFrame, rows: DataFrame) -> DataFrame:
     frequent a word is, a join finds one entry for it. Longer names would have
     too many sets. They are rare, and are matched word by word instead.
     """
-    categories = first_arrivals(rows.select("product_code", "ingest_seq", "category")).drop("ingest_seq")
     words = F.array_sort(F.array_distinct(F.array_remove(F.split(F.lower("product_name"), _SPACE), "")))
     # A name without words has nothing in common with any other.
     products = materialize(
         enriched.where(F.col("sugar_category").isin(schema.SUGAR_LABELS[0], schema.SUGAR_LABELS[-1]))
-        .join(categories, "product_code")
+        .join(_categories(rows), "product_code")
         .select("category", "product_code", words.alias("words"), "sugars_value", *schema.METRICS[1:])
     )
     wanted = products.where(
@@ -117,3 +121,59 @@ SELECT product_code, alternative_code, similarity, sugars_saved
 FROM products LEFT JOIN best USING (product_code)
 WHERE calorie_category = 'High' AND sugar_category = 'High Sugar'
 """
+
+
+def healthiest_products(enriched: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per category, the products that no other beats on energy, sugars and processing (NOVA group) together.
+
+    One product beats another if none of the three values is higher and at least
+    one is lower. Products without one of them, or with a negative one, are left
+    out. ``rows`` is the feed, which gives the categories.
+
+    Only the least sugars of each energy and NOVA group can stand, so products
+    are reduced to those first. Their number follows the distinct values, not the
+    products, and one pass in order of energy finds what is beaten.
+    """
+    measured = materialize(
+        enriched.where("energy_kcal_value >= 0 AND sugars_value >= 0 AND nova_group >= 0")
+        .join(_categories(rows), "product_code")
+        .select("category", "product_code", "product_name", "energy_kcal_value", "sugars_value", "nova_group")
+    )
+    place = ["category", "nova_group", "energy_kcal_value"]
+    least = measured.groupBy(place).agg(F.min("sugars_value").alias("sugars_value"))
+    groups = least.select("category", F.col("nova_group").alias("level")).distinct()
+    # A product competes with those of its own NOVA group and of all lower ones.
+    rivals = (
+        least.join(groups, "category")
+        .where("nova_group <= level")
+        .groupBy("category", "level", "energy_kcal_value")
+        .agg(
+            F.min("sugars_value").alias("any"),
+            F.min(F.when(F.col("nova_group") < F.col("level"), F.col("sugars_value"))).alias("lower_group"),
+            F.min(F.when(F.col("nova_group") == F.col("level"), F.col("sugars_value"))).alias("sugars_value"),
+        )
+    )
+    less_energy = Window.partitionBy("category", "level").orderBy("energy_kcal_value").rowsBetween(Window.unboundedPreceding, -1)
+    unbeaten = (
+        rivals.withColumn("less_energy", F.min("any").over(less_energy))
+        .where("sugars_value < coalesce(less_energy, double('Infinity')) AND sugars_value < coalesce(lower_group, double('Infinity'))")
+        .select("category", F.col("level").alias("nova_group"), "energy_kcal_value", "sugars_value")
+    )
+    return measured.join(unbeaten, [*place, "sugars_value"], "left_semi").select(
+        "category", "product_code", "product_name", "energy_kcal_value", "sugars_value", "nova_group"
+    )
+
+
+# Reference SQL (DuckDB) over the catalogue CTEs: every product against every other one of its category.
+HEALTHIEST_PRODUCTS_SQL = """
+WITH measured AS (
+    SELECT category, product_code, product_name, energy_kcal_value, sugars_value, nova_group
+    FROM enriched_products JOIN (SELECT product_code, arg_min(category, ingest_seq) AS category FROM product_rows
+    WHERE product_code IS NOT NULL GROUP BY product_code) USING (product_code)
+    WHERE energy_kcal_value >= 0 AND sugars_value >= 0 AND nova_group >= 0
+)
+SELECT * FROM measured a WHERE NOT EXISTS (
+    FROM measured b WHERE b.category = a.category AND b.energy_kcal_value <= a.energy_kcal_value
+    AND b.sugars_value <= a.sugars_value AND b.nova_group <= a.nova_group
+    AND (b.energy_kcal_value < a.energy_kcal_value OR b.sugars_value < a.sugars_value OR b.nova_group < a.nova_group))
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nutriframe import schema
 from nutriframe.config import materialize
-from nutriframe.functions import normalize_brand
+from nutriframe.functions import normalize_brand, sugar_category
 from nutriframe.operators.cleaning import coerce_nutrients
 
 FIELDS = ("product_name", "brand", *schema.NUTRIENTS)
@@ -92,3 +92,30 @@ def product_history(rows: DataFrame, block_days: int = 7) -> DataFrame:
     return versions.join(following, ["product_code", "version"], "left").select(
         "product_code", "version", "valid_from", "valid_to", "deliveries", *FIELDS
     )
+
+
+def brand_reformulation(history: DataFrame) -> DataFrame:
+    """How the sugars of each brand's products changed between their earliest and latest known value.
+
+    ``history`` is the result of ``product_history``. A product belongs to the
+    brand of its last version; products without a brand or any sugars are left
+    out. Counts products with less and with more sugar than at first, and those
+    that left or entered the high-sugar band; means are over all of the brand's
+    products.
+    """
+    known = F.when(F.col("sugars_value").isNotNull(), F.col("version"))
+    products = history.groupBy("product_code").agg(
+        F.min_by("sugars_value", known).alias("first"),
+        F.max_by("sugars_value", "version").alias("last"),
+        F.max_by("brand", "version").alias("brand"),
+    )
+    was, is_now = (sugar_category(F.col(c)) == schema.SUGAR_LABELS[-1] for c in ("first", "last"))
+    return products.where("brand IS NOT NULL AND first IS NOT NULL").groupBy("brand").agg(
+        F.count("*").alias("products"),
+        F.count_if(F.col("last") < F.col("first")).alias("lowered"),
+        F.count_if(F.col("last") > F.col("first")).alias("raised"),
+        F.count_if(was & ~is_now).alias("left_high_sugar"),
+        F.count_if(~was & is_now).alias("entered_high_sugar"),
+        F.avg("first").alias("avg_first_sugars"),
+        F.avg("last").alias("avg_last_sugars"),
+    )

@@ -1,4 +1,4 @@
-"""Headline figures of the catalogue as it stood at the end of every past week."""
+"""Weekly figures: the catalogue as it stood at the end of every past week, and changes in delivered nutrients."""
 
 from __future__ import annotations
 
@@ -23,6 +23,10 @@ def _week(at: str) -> Column:
     return F.floor((F.unix_seconds(at) - FIRST_MONDAY) / WEEK)
 
 
+def _start(week: str) -> Column:
+    return F.timestamp_seconds(F.col(week) * WEEK + FIRST_MONDAY).alias("week_start")
+
+
 def weekly_kpi_backfill(rows: DataFrame) -> DataFrame:
     """One row per week with feed rows: the dashboard's figures over the catalogue of that time.
 
@@ -90,7 +94,7 @@ def weekly_kpi_backfill(rows: DataFrame) -> DataFrame:
     added = copies.where("is_new").groupBy("place").agg(F.count("*").alias("new_products"))
     none = F.lit(0).cast("long")
     return weeks.join(figures, "place", "left").join(added, "place", "left").select(
-        F.timestamp_seconds(F.col("week") * WEEK + FIRST_MONDAY).alias("week_start"),
+        _start("week"),
         F.coalesce("total_products", none).alias("total_products"),
         F.coalesce("new_products", none).alias("new_products"),
         "avg_calories",
@@ -127,3 +131,73 @@ SELECT week_start, coalesce(total_products, 0) AS total_products, coalesce(new_p
        avg_calories, avg_sugars, ultra_processed_pct
 FROM weeks LEFT JOIN figures USING (place) LEFT JOIN added USING (place)
 """
+
+
+def weekly_nutrient_drift(rows: DataFrame) -> DataFrame:
+    """One row per week and nutrient column: how its delivered values differ from those of all earlier weeks.
+
+    ``missing_share`` is the share of the week's rows without a number. ``drift``
+    is the largest distance between the cumulative distributions of the week's
+    values and of all earlier ones (Kolmogorov-Smirnov): 0 for equal ones, 1 for
+    fully separate ones, null when either has no value. Every feed row with a
+    time counts, repeats included.
+
+    Equal values are counted first, so later steps see distinct values per week.
+    """
+    parsed = coerce_nutrients(rows.where("fetched_at IS NOT NULL"))
+    counts = materialize(
+        parsed.select(_week("fetched_at").alias("week"), *schema.NUTRIENTS)
+        .unpivot("week", list(schema.NUTRIENTS), "column_name", "value")
+        .groupBy("week", "column_name", "value")
+        .agg(F.count("*").alias("n"))
+    )
+    shares = counts.groupBy("week", "column_name").agg(
+        (F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)) / F.sum("n")).alias("missing_share")
+    )
+    weeks = counts.select("week").distinct()
+    values = counts.where("value IS NOT NULL")
+    # Each value in every week from its first on, with its rows in that week and before it.
+    firsts = values.groupBy("column_name", "value").agg(F.min("week").alias("first"))
+    before = Window.partitionBy("column_name", "value").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    seen = (
+        firsts.join(F.broadcast(weeks), F.col("week") >= F.col("first"))
+        .join(values, ["week", "column_name", "value"], "left")
+        .select("week", "column_name", "value", F.coalesce("n", F.lit(0)).alias("now"))
+        .withColumn("earlier", F.coalesce(F.sum("now").over(before), F.lit(0)))
+    )
+    whole = Window.partitionBy("week", "column_name")
+    up_to = whole.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    distance = F.abs(
+        F.try_divide(F.sum("now").over(up_to), F.sum("now").over(whole))
+        - F.try_divide(F.sum("earlier").over(up_to), F.sum("earlier").over(whole))
+    )
+    drifts = seen.select("week", "column_name", distance.alias("distance")).groupBy("week", "column_name").agg(
+        F.max("distance").alias("drift")
+    )
+    return shares.join(drifts, ["week", "column_name"], "left").select(_start("week"), "column_name", "missing_share", "drift")
+
+
+# Reference SQL (DuckDB) over a view product_rows: both shares at every value, counted anew for every week.
+WEEKLY_NUTRIENT_DRIFT_SQL = f"""
+WITH typed AS (
+    SELECT date_trunc('week', fetched_at) AS week_start, {", ".join(f"coalesce({number_sql(n)}, 'nan') AS {n}" for n in schema.NUTRIENTS)}
+    FROM product_rows WHERE fetched_at IS NOT NULL
+), delivered AS (
+    SELECT week_start, column_name, nullif(value, 'nan') AS value, count(*) AS n
+    FROM (UNPIVOT typed ON {", ".join(schema.NUTRIENTS)} INTO NAME column_name VALUE value) GROUP BY ALL
+), shares AS (
+    SELECT week_start, column_name, coalesce(sum(n) FILTER (WHERE value IS NULL), 0) / sum(n) AS missing_share
+    FROM delivered GROUP BY ALL
+), steps AS (
+    SELECT s.week_start, s.column_name, x.value,
+           sum(d.n) FILTER (WHERE d.week_start = s.week_start AND d.value <= x.value) AS now,
+           sum(d.n) FILTER (WHERE d.week_start < s.week_start AND d.value <= x.value) AS earlier
+    FROM shares s JOIN (SELECT DISTINCT column_name, value FROM delivered WHERE value IS NOT NULL) x USING (column_name)
+    JOIN delivered d ON d.column_name = s.column_name AND d.week_start <= s.week_start AND d.value IS NOT NULL GROUP BY ALL
+), drifts AS (
+    SELECT week_start, column_name, max(abs(coalesce(now, 0) / all_now - coalesce(earlier, 0) / all_earlier)) AS drift
+    FROM (SELECT *, max(now) OVER w AS all_now, max(earlier) OVER w AS all_earlier FROM steps
+          WINDOW w AS (PARTITION BY week_start, column_name)) GROUP BY ALL
+)
+SELECT week_start, column_name, missing_share, drift FROM shares LEFT JOIN drifts USING (week_start, column_name)
+"""

@@ -9,7 +9,7 @@ import pytest
 
 from helpers import same_rows
 from nutriframe import jobs, schema
-from nutriframe.plans import alternatives, merge, trends
+from nutriframe.plans import alternatives, history, merge, trends
 from nutriframe.plans.enrich import enrich_products, with_catalogue_ctes
 
 START = datetime.datetime(2026, 1, 1)
@@ -17,6 +17,8 @@ SQL = {
     jobs.weekly_kpi_backfill: trends.WEEKLY_KPI_BACKFILL_SQL,
     jobs.healthier_alternatives: with_catalogue_ctes(alternatives.HEALTHIER_ALTERNATIVES_SQL),
     jobs.merge_product_sources: merge.merged_products_sql(),
+    jobs.healthiest_products: with_catalogue_ctes(alternatives.HEALTHIEST_PRODUCTS_SQL),
+    jobs.weekly_nutrient_drift: trends.WEEKLY_NUTRIENT_DRIFT_SQL,
 }
 
 
@@ -75,6 +77,43 @@ def test_alternatives_of_short_and_long_names(spark, scratch_dir):
     assert same_rows(found, reference(scratch_dir, SQL[jobs.healthier_alternatives]))
 
 
+def test_unbeaten_products_with_ties(spark, scratch_dir):
+    rng = random.Random(6)
+    for name in ("few values", "many values"):
+        values = [str(n) for n in range(-1, 4 if name == "few values" else 90)]
+        rows = feed(spark, [
+            (seq, 0, rng.choice("pq"), f"{seq:03}", "n", "x",
+             {"energy_kcal_value": rng.choice(values), "sugars_value": rng.choice(values), "nova_group": rng.choice("1234")})
+            for seq in range(120)
+        ])
+        folder = os.path.join(scratch_dir, name)
+        rows.write.parquet(os.path.join(folder, "product_rows.parquet"))
+        found = alternatives.healthiest_products(enrich_products(rows), rows).collect()
+        assert found and same_rows(found, reference(folder, SQL[jobs.healthiest_products]))
+
+
+def test_drift_of_equal_and_separate_weeks(spark):
+    rows = feed(spark, [
+        (seq, hours, "c", None, None, None, {"fat_value": fat})
+        for seq, (hours, fat) in enumerate([(0, "1"), (1, "2"), (200, "2"), (201, "1"), (400, "7"), (401, "n/a"), (600, None)])
+    ])
+    found = trends.weekly_nutrient_drift(rows).where("column_name = 'fat_value'").orderBy("week_start").collect()
+    assert [(r["missing_share"], r["drift"]) for r in found] == [(0.0, None), (0.0, 0.0), (0.5, 1.0), (1.0, None)]
+    assert trends.weekly_nutrient_drift(rows.limit(0)).count() == 0
+
+
+def test_reformulated_products(spark):
+    rows = feed(spark, [
+        (seq, seq, "c", code, "n", brand, {"sugars_value": sugars})
+        for seq, (code, brand, sugars) in enumerate([
+            ("a", "old", "50"), ("a", "new", None), ("a", "new", "10"), ("b", "new", None), ("b", "new", "30"),
+            ("c", "new", "40"), ("c", "new", "41"), ("d", None, "9"), ("e", "new", "x"),
+        ])
+    ])
+    (row,) = history.brand_reformulation(history.product_history(rows)).collect()
+    assert tuple(row) == ("new", 3, 1, 1, 1, 1, 40.0, 27.0)
+
+
 def test_merge_takes_the_latest_known_value_of_each_field(spark):
     def page(number, code, name, brands, kcal):
         body = f'{{"products": [{{}}, {{"code": "{code}", "product_name": "{name}", "brands": "{brands}", "nutriments": {{"energy-kcal_value": {kcal}}}}}]}}'
