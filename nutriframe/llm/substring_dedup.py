@@ -3,9 +3,11 @@
 Texts, with their words joined by single spaces, are cut where a gear rolling hash
 over the last 16 bytes says so, hence at the same places of a passage wherever it
 stands, however it is wrapped and whatever was inserted before it. Every chunk has a
-digest; its first occurrence (smallest doc_id, then position) stays, later ones are
-marked. Marked chunks that follow each other form a run, and runs of at least
-``MIN_WORDS`` words are deleted.
+digest; its first occurrence (smallest doc_id, then position) owns it, later ones are
+marked. Marked chunks that follow each other as in their owner form a run. Chunks
+don't reach the very edges of a passage, so a run is then compared with the words
+around its owner, word by word, and grows to the full passage that both hold. It is
+deleted if it has at least ``MIN_WORDS`` words.
 """
 
 from __future__ import annotations
@@ -19,15 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
+from nutriframe.llm.scratch import Scratch
+from nutriframe.llm.words import WordHashes, texts
+
 # Share of words at which a chunk begins, as a bound on the 16-bit hash.
 CUT_BELOW = int(0.2 * 65536)
 
 # Words that a digest covers at least: a short chunk is digested with the words behind it.
 DIGEST_WORDS = 8
 
-# Shortest run of repeated words that is deleted. Chunks do not reach the very edges of a passage, so this is
-# less than the 50 words from which a passage should go.
-MIN_WORDS = 20
+# Shortest repeated passage that is deleted.
+MIN_WORDS = 51
+
+# Words around a run that are compared.
+CONTEXT_WORDS = 50
 
 _GEAR = np.random.default_rng(20_240_229).integers(0, 1 << 16, 256, np.uint16)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -85,42 +92,102 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def without_runs(text: bytes, marks: list[tuple[int, int]], min_words: int) -> tuple[bytes, list[tuple[int, int]]]:
-    """The text without long runs of marked words, and those runs (first word, count)."""
-    data = np.frombuffer(text, np.uint8)
-    begins, _ = word_bounds(data)
-    changes = np.zeros(len(begins) + 1, np.int64)
-    for first, words in marks:
-        changes[min(first, len(begins))] += 1
-        changes[min(first + words, len(begins))] -= 1
-    covered = np.concatenate([[0], (np.cumsum(changes[:-1]) > 0).view(np.int8), [0]])
-    edges = np.flatnonzero(np.diff(covered))
-    runs = [(int(a), int(b - a)) for a, b in zip(edges[::2], edges[1::2]) if b - a >= min_words]
-    kept, at = [], 0
+def aligned_runs(marks: list[dict]) -> list[dict]:
+    """Joins marked chunks that lie in one owner at the same distance and touch each other."""
+    runs = []
+    for mark in sorted(marks, key=lambda m: (m["owner"], m["owner_first"] - m["first"], m["first"])):
+        last = runs[-1] if runs else None
+        shift = mark["owner_first"] - mark["first"]
+        if last and last["owner"] == mark["owner"] and last["owner_first"] - last["first"] == shift and mark["first"] <= last["first"] + last["words"]:
+            last["words"] = max(last["words"], mark["first"] + mark["words"] - last["first"])
+        else:
+            runs.append(dict(mark))
+    return runs
+
+
+_RUN = pa.struct([("first", pa.int32()), ("words", pa.int32()), ("owner", pa.int64()), ("owner_first", pa.int32())])
+
+
+def _align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        runs = pa.array([aligned_runs(marks) for marks in batch.column("marks").to_pylist()], pa.list_(_RUN))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), runs], ["doc_id", "runs"])
+
+
+def _word_hashes(hashes: WordHashes, text: bytes) -> np.ndarray:
+    return hashes.of(text.split()).astype("<u4")
+
+
+def _contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the words around each place that a run asks for."""
+    hashes = WordHashes()
+    for batch in batches:
+        rows = []
+        for owner, text, places in zip(batch.column("owner").to_pylist(), texts(batch), batch.column("places").to_pylist()):
+            words = _word_hashes(hashes, text)
+            for first, count in {(place["owner_first"], place["words"]) for place in places}:
+                before, behind = words[max(0, first - CONTEXT_WORDS) : first], words[first + count : first + count + CONTEXT_WORDS]
+                rows.append((owner, first, count, before.tobytes(), behind.tobytes()))
+        columns = list(zip(*rows)) or [()] * 5
+        kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(column, kind) for column, kind in zip(columns, kinds)], ["owner", "owner_first", "words", "before", "behind"]
+        )
+
+
+def _equal_words(own: np.ndarray, other: np.ndarray) -> int:
+    """How many words are equal from the beginning on."""
+    size = min(len(own), len(other))
+    differing = np.flatnonzero(own[:size] != other[:size])
+    return int(differing[0]) if len(differing) else size
+
+
+def repeated_passages(words: np.ndarray, runs: list[dict], min_words: int) -> list[tuple[int, int]]:
+    """First word and length of the passages that runs grow to, where they are long enough; touching ones are joined."""
+    found = []
+    for run in runs:
+        first, last = run["first"], run["first"] + run["words"]
+        before, behind = (np.frombuffer(run[side], "<u4") for side in ("before", "behind"))
+        first -= _equal_words(words[:first][::-1], before[::-1])
+        last += _equal_words(words[last:], behind)
+        if last - first >= min_words:
+            found.append((first, last))
+    joined = []
+    for first, last in sorted(found):
+        if joined and first <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], last)
+        else:
+            joined.append([first, last])
+    return [(first, last - first) for first, last in joined]
+
+
+def without_passages(text: bytes, passages: list[tuple[int, int]]) -> bytes:
+    begins, _ = word_bounds(np.frombuffer(text, np.uint8))
     bounds = np.append(begins, len(text))
-    for first, words in runs:
+    kept, at = [], 0
+    for first, words in passages:
         kept.append(text[at : bounds[first]])
         at = bounds[first + words]
-    kept.append(text[at:])
-    return b"".join(kept), runs
+    return b"".join([*kept, text[at:]])
 
 
 def _delete(min_words: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for batch in batches:
-            texts, removed = [], []
-            for value, marks in zip(batch.column("text").cast(pa.binary()), batch.column("marks")):
-                text, marks = value.as_py(), marks.as_py()
-                runs = []
-                if text and marks:
-                    text, runs = without_runs(text, [(m["first"], m["words"]) for m in marks], min_words)
-                texts.append(text)
-                removed.append([{"first": a, "words": n} for a, n in runs])
-            kept = [name for name in batch.schema.names if name not in ("text", "marks")]
+            kept_texts, removed = [], []
+            for text, runs in zip(texts(batch), batch.column("runs")):
+                passages = []
+                if text and runs.is_valid:
+                    passages = repeated_passages(_word_hashes(hashes, text), runs.as_py(), min_words)
+                    text = without_passages(text, passages)
+                kept_texts.append(text)
+                removed.append([{"first": a, "words": n} for a, n in passages])
+            kept = [name for name in batch.schema.names if name not in ("text", "runs")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(name) for name in kept]
                 + [
-                    pa.array(texts, pa.binary()).cast(pa.string()),
+                    pa.array(kept_texts, pa.binary()).cast(pa.string()),
                     pa.array(removed, pa.list_(pa.struct([("first", pa.int32()), ("words", pa.int32())]))),
                 ],
                 [*kept, "text", "removed"],
@@ -138,7 +205,9 @@ def deduplicated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     has none. Words between ASCII white space are compared as written. A null
     text stays null; a text that only repeats others becomes empty. Rows without
     doc_id are left as they are and own no passage; rows that repeat a doc_id
-    are copies of one document.
+    are copies of one document. A passage put together from shorter ones that all
+    stand apart in still earlier documents is measured by these. Words at its edges
+    that only another document than its first owner shares may stay.
     """
     names = [F.col(f"`{name}`") for name in docs.columns if name not in ("doc_id", "text")]
     others = F.struct(*names) if names else F.lit(None).cast("string")
@@ -146,18 +215,38 @@ def deduplicated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     chunks = rows.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text").mapInArrow(
         _chunks, "digest long, doc_id long, first int, words int"
     )
-    owners = (
-        chunks.groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "first")).alias("owner"), F.max(F.struct("doc_id", "first")).alias("latest"))
-        .where("owner != latest")
-        .select("digest", "owner")
-    )
-    marks = (
-        chunks.join(owners, "digest")
-        .where(F.struct("doc_id", "first") != F.col("owner"))
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("first", "words")).alias("marks"))
-    )
+    with Scratch(docs.sparkSession, "passages") as scratch:
+        # Saved, so that the join below shuffles both sides and can split the chunks of a very common passage.
+        owners = scratch.save(
+            chunks.groupBy("digest")
+            .agg(F.min(F.struct("doc_id", "first")).alias("owner"), F.max(F.struct("doc_id", "first")).alias("latest"))
+            .where("owner != latest")
+            .select("digest", F.col("owner.doc_id").alias("owner"), F.col("owner.first").alias("owner_first")),
+            "owners",
+        )
+        runs = scratch.save(
+            chunks.join(owners, "digest")
+            .where("doc_id != owner OR first != owner_first")
+            .groupBy("doc_id")
+            .agg(F.collect_set(F.struct("first", "words", "owner", "owner_first")).alias("marks"))
+            .mapInArrow(_align, "doc_id long, runs array<struct<first: int, words: int, owner: long, owner_first: int>>")
+            .select("doc_id", F.explode("runs").alias("run"))
+            .select("doc_id", "run.*"),
+            "runs",
+        )
+        places = runs.groupBy("owner").agg(F.collect_set(F.struct("owner_first", "words")).alias("places"))
+        owning = rows.where("text IS NOT NULL").select(F.col("doc_id").alias("owner"), "text")
+        contexts = scratch.save(
+            owning.join(places, "owner").mapInArrow(
+                _contexts, "owner long, owner_first int, words int, before binary, behind binary"
+            ).dropDuplicates(["owner", "owner_first", "words"]),
+            "contexts",
+        )
+        around = scratch.keep(
+            runs.join(contexts, ["owner", "owner_first", "words"])
+            .groupBy("doc_id")
+            .agg(F.collect_list(F.struct("first", "words", "before", "behind")).alias("runs"))
+        )
     run = StructType().add("first", IntegerType()).add("words", IntegerType())
     result = StructType([rows.schema["doc_id"], rows.schema["others"], rows.schema["text"]]).add("removed", ArrayType(run))
-    return rows.join(marks, "doc_id", "left").mapInArrow(_delete(min_words), result)
+    return rows.join(around, "doc_id", "left").mapInArrow(_delete(min_words), result)

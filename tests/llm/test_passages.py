@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -59,6 +60,31 @@ def test_later_copies_of_long_passages_go(spark):
         assert got[n]["others"]["value"] == "y"
 
 
+def test_only_passages_of_over_fifty_words_go(spark):
+    """Against a search over all runs of 51 words; passages stand at any place, once or more, and in one document twice."""
+    rng = random.Random(7)
+    passages = {size: prose(700 + size, size).split() for size in (20, 35, 49, 50, 51, 52, 60, 90, 150)}
+    docs = []
+    for n in range(60):
+        parts = [prose(800 + 10 * n + k, rng.randint(1, 30)).split() for k in range(4)]
+        chosen = rng.choices(list(passages), k=3)
+        docs.append([*parts[0], *passages[chosen[0]], *parts[1], *passages[chosen[1]], *parts[2], *passages[chosen[2]], *parts[3]])
+    found = deduplicated_passages(documents(spark, [" ".join(words) for words in docs])).collect()
+    removed = {r["doc_id"]: {n for run in r["removed"] for n in range(run["first"], run["first"] + run["words"])} for r in found}
+    seen = set()
+    for number, words in enumerate(docs):
+        repeated = set()
+        for start in range(len(words) - 50):
+            window = tuple(words[start : start + 51])
+            if window in seen:
+                repeated.update(range(start, start + 51))
+            seen.add(window)
+        assert removed[number] <= repeated
+        # A word beside a passage may equal that beside a copy in another document than the first.
+        assert len(repeated - removed[number]) <= 2
+    assert sum(map(len, removed.values())) > 5_000
+
+
 def test_passages_wrapped_at_another_width_go(spark):
     passage = prose(600, 200).split()
     lines = lambda width: "\n  ".join(" ".join(passage[n : n + width]) for n in range(0, 200, width))
