@@ -59,5 +59,5 @@ def test_landed_bodies_are_parsed_once(spark, small_dir):
     for df in (flatten_products(pages), quarantine(pages)):
         plan = df._jdf.queryExecution().sparkPlan().toString()
         # One struct-layout parse per body, and no filter holding a parse that could run in the scan.
-        assert plan.count("from_json(StructField(body,StructType(StructField(products,ArrayType") == 1
+        assert plan.count("from_json(StructField(all,ArrayType(StructType(StructField(products,ArrayType") == 1
         assert not any("Filter" in line and "from_json" in line for line in plan.splitlines())
