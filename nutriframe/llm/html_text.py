@@ -1,20 +1,24 @@
 """Main text of web pages.
 
-A page that marks its article (``<article>``, ``<main>``) is read from there, unless
-what is marked is only a small part of its text, such as a teaser. For any other page, pages of different content from the directories above it on the
-same host serve as comparisons: both are aligned line by line along their longest
-common subsequence, and lines that they share are site furniture and deleted. A
-page that holds the same article under another URL is no comparison, be it an exact
-copy or one with other furniture, such as a print view. In either case menus,
-headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
-comments are left out where the markup names them.
+Every page is compared with pages of different content from the directories above
+it on the same host: both are aligned line by line along their longest common
+subsequence, and lines that they share are site furniture and deleted. A page that
+holds the same article under another URL is no comparison, be it an exact copy or
+one with other furniture, such as a print view.
+
+The lines compared are those of the marked article (``<article>``, ``<main>``), or of
+the whole page if what is marked is only a small part of its text, such as a teaser.
+Articles quote each other and share short lines, so inside a marked one only lines
+that nearly all comparisons share are furniture. Menus, headers, footers, sidebars,
+notices, adverts, forms, scripts, styles and reader comments are left out beforehand
+where the markup names them.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
@@ -78,6 +82,13 @@ IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "t
 # Share of a page's remaining text that a comparison must leave; one that leaves less holds the same article.
 LEAST_LEFT = 0.05
 
+# A line of a marked article is furniture if this share of the compared pages has it, and at least so many of them.
+SHARING = 0.9
+LEAST_SHARING = 6
+
+# Share of a marked article's text that another page may have in common with it without being a version of it.
+MOST_COMMON = 0.5
+
 # Orders in which a directory names its first and last content.
 SAMPLES = 4
 
@@ -227,65 +238,94 @@ def without_shared_lines(lines: list[str], other: list[str]) -> list[str]:
     return [line for number, line in enumerate(lines) if number not in shared]
 
 
-def own_lines(lines: list[str], hashes: list[int], others: list[list[int]]) -> list[str]:
-    """``lines`` without the furniture that other pages, given as hashes of their lines, share.
+def furniture_of_page(sizes: list[int], found: list[set[int]]) -> set[int]:
+    """Places of the lines that a page has in common with any other page, but for versions of its own text.
 
-    Pages that share the least come first, so copies of the article are met when
-    the furniture is gone and nearly all that is left would go with them.
+    ``found`` holds the places shared with each of the others. Pages that share
+    the least come first, so copies of the article are met when the furniture is
+    gone and nearly all that is left would go with them.
     """
-    sizes = [len(line) for line in lines]
-    found = [shared_lines(hashes, other) for other in others]
-    left = set(range(len(lines)))
+    left = set(range(len(sizes)))
     for shared in sorted(found, key=lambda places: (sum(sizes[n] for n in places), sorted(places))):
         rest = left - shared
         if sum(sizes[n] for n in rest) >= LEAST_LEFT * sum(sizes[n] for n in left):
             left = rest
-    return [lines[n] for n in sorted(left)]
+    return set(range(len(sizes))) - left
+
+
+def furniture_of_article(sizes: list[int], found: list[set[int]], compared: int) -> set[int]:
+    """Places of the lines of a marked article that nearly all of the ``compared`` pages share, versions of it not counted."""
+    others = [shared for shared in found if sum(sizes[n] for n in shared) <= MOST_COMMON * sum(sizes)]
+    least = max(LEAST_SHARING, SHARING * (compared - len(found) + len(others)))
+    return {place for place, pages in Counter(n for shared in others for n in shared).items() if pages >= least}
 
 
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of pages that mark their article; of others, the lines and a hash of each."""
+    """The lines of every page to be compared, with the size and a hash of each."""
     for batch in batches:
         pages = [page_lines(html.as_py() or "") for html in batch.column("html")]
-        texts = [" ".join(lines) if marked else None for lines, marked in pages]
-        lines = [None if marked else lines for lines, marked in pages]
+        lines = [lines for lines, _ in pages]
         # 63 bits, so that a hash fits a signed column.
-        hashes = [page and [xxhash.xxh3_64_intdigest(line) >> 1 for line in page] for page in lines]
+        hashes = [[xxhash.xxh3_64_intdigest(line) >> 1 for line in page] for page in lines]
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
-                pa.array(lines, pa.list_(pa.string())), pa.array(hashes, pa.list_(pa.int64())),
+                batch.column("page_id"), batch.column("url"), pa.array([marked for _, marked in pages], pa.bool_()),
+                pa.array(lines, pa.list_(pa.string())), pa.array([list(map(len, page)) for page in lines], pa.list_(pa.int32())),
+                pa.array(hashes, pa.list_(pa.int64())),
             ],
-            ["page_id", "url", "text", "lines", "hashes"],
+            ["page_id", "url", "marked", "lines", "sizes", "hashes"],
         )
 
 
-def _difference(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places of the furniture among the lines of every page."""
     for batch in batches:
-        rows = zip(*(batch.column(name).to_pylist() for name in ("lines", "hashes", "others")))
-        texts = [" ".join(own_lines(lines, hashes, others or [])) for lines, hashes, others in rows]
-        yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
+        furniture = []
+        for marked, sizes, hashes, others, compared in zip(
+            *(batch.column(name).to_pylist() for name in ("marked", "sizes", "hashes", "others", "compared"))
+        ):
+            found = [shared_lines(hashes, other) for other in others]
+            furniture.append(sorted(furniture_of_article(sizes, found, compared) if marked else furniture_of_page(sizes, found)))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("folder"), batch.column("content"), pa.array(furniture, pa.list_(pa.int32()))], ["folder", "content", "furniture"]
+        )
 
 
-def _comparisons(lines: DataFrame) -> DataFrame:
-    """Pages of other content for every page: ``url, content, others`` (their line hashes).
+def _comparisons(pages: DataFrame) -> DataFrame:
+    """Pages to compare with for every directory: ``folder, named``, an array of contents and their line hashes.
 
     Each directory of a host names the contents that come first and last in SAMPLES
     orders by hash, so exact copies count once and altered copies hardly fill all
-    places. Every page takes them from each directory above it, which needs a fixed
-    number of values per directory, whatever the number of its pages.
+    places. A page is compared with those of each directory above it, which are a
+    fixed number per directory, whatever the number of its pages.
     """
-    parts = F.split(F.regexp_replace("url", r"^[a-zA-Z]+://|[?#].*$", ""), "/")
-    pages = lines.where("url IS NOT NULL").select("url", "content", parts.alias("parts")).distinct()
-    above = pages.select(
-        "url", "content",
-        F.explode(F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("parts") - 1)), lambda n: F.array_join(F.slice("parts", F.lit(1), n), "/"))).alias("dir"),
+    parts = F.split("folder", "/")
+    above = F.explode(F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/")))
+    page = F.struct("content", "hashes")
+    orders = [F.xxhash64("content", F.lit(order)) for order in range(SAMPLES)]
+    ends = pages.select(above.alias("above"), "content", "hashes").groupBy("above").agg(
+        F.array(*[end(page, order) for order in orders for end in (F.min_by, F.max_by)]).alias("named")
+    )
+    folders = pages.select("folder").distinct().select("folder", above.alias("above"))
+    return folders.join(ends, "above").groupBy("folder").agg(F.array_distinct(F.flatten(F.collect_list("named"))).alias("named"))
+
+
+def _furniture(pages: DataFrame) -> DataFrame:
+    """Places of furniture lines, for every directory and content that has any: ``folder, content, furniture``."""
+    pages = pages.where("folder IS NOT NULL").select("folder", "content", "marked", "sizes", "hashes")
+    others = F.filter("named", lambda page: page["content"] != F.col("content"))
+    sharing = F.filter("others", lambda page: F.arrays_overlap(page["hashes"], "hashes"))
+    return (
+        pages.join(_comparisons(pages), "folder")
+        .withColumn("others", others)
+        .withColumn("compared", F.size("others"))
+        .withColumn("others", F.transform(sharing, lambda page: page["hashes"]))
+        .where(F.size("others") > 0)
+        .select("folder", "content", "marked", "sizes", "hashes", "others", "compared")
+        .mapInArrow(_align, "folder string, content long, furniture array<int>")
+        .where(F.size("furniture") > 0)
+        .dropDuplicates(["folder", "content"])
     )
-    orders = [F.struct(F.xxhash64("content", F.lit(order)), "content") for order in range(SAMPLES)]
-    ends = above.groupBy("dir").agg(F.array(*[end(order)["content"] for order in orders for end in (F.min, F.max)]).alias("named"))
-    pairs = above.join(ends, "dir").select("url", "content", F.explode(F.array_distinct("named")).alias("other")).where("other != content").distinct()
-    contents = lines.select(F.col("content").alias("other"), "hashes").dropDuplicates(["other"])
-    return pairs.join(contents, "other").groupBy("url", "content").agg(F.collect_list("hashes").alias("others"))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -299,13 +339,14 @@ def main_texts(pages: DataFrame) -> DataFrame:
     does not exclude. Repeated rows give the same text each.
     """
     rows = pages.select("page_id", "url", "html")
-    schema = f"page_id {rows.schema['page_id'].dataType.simpleString()}, url string, "
+    schema = f"page_id {rows.schema['page_id'].dataType.simpleString()}, url string, marked boolean, lines array<string>, sizes array<int>, hashes array<long>"
+    # The directory of a page: its address without scheme, query and last part.
+    address = F.regexp_replace("url", r"^[a-zA-Z]+://|/*([?#].*)?$", "")
+    folder = F.when(F.contains(address, F.lit("/")), F.regexp_replace(address, "/[^/]*$", "")).otherwise(address)
     with Scratch(pages.sparkSession, "page-lines") as scratch:
-        parsed = scratch.keep(rows.mapInArrow(_parse, schema + "text string, lines array<string>, hashes array<long>"))
-        lines = parsed.where("text IS NULL").withColumn("content", F.xxhash64("hashes"))
-        compared = scratch.keep(
-            lines.join(_comparisons(lines), ["url", "content"], "left")
-            .select("page_id", "url", "lines", "hashes", "others")
-            .mapInArrow(_difference, schema + "text string")
-        )
-    return parsed.where("text IS NOT NULL").select("page_id", "url", "text").unionByName(compared)
+        parsed = scratch.keep(rows.mapInArrow(_parse, schema)).withColumns({"folder": folder, "content": F.xxhash64("marked", "hashes")})
+        furniture = scratch.keep(_furniture(parsed))
+    own = F.filter("lines", lambda line, place: ~F.array_contains("furniture", place))
+    return parsed.join(furniture, ["folder", "content"], "left").select(
+        "page_id", "url", F.array_join(F.when(F.col("furniture").isNull(), F.col("lines")).otherwise(own), " ").alias("text")
+    )

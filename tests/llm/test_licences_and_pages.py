@@ -113,6 +113,19 @@ def test_copies_of_an_article_are_no_comparison(spark):
     assert article[3:-4] in got[4] and got[5] == "Rum is made from sugar cane."
 
 
+def test_marked_articles_are_compared_too(spark):
+    """Lines that all articles of a site share go; a quote in every third one stays, and so do copies."""
+    own = [f"Drink number {n} is made from leaves, and this story goes on for quite a while." for n in range(40)]
+    quote = ["" if n % 3 else "Drink it warm." for n in range(40)]
+    pages = [
+        (n, f"http://h/{'xy'[n % 2]}/{n}", f"<article><p>Read our other stories!</p><p>{own[n]}</p><p>{quote[n]}</p><p>Call us</p></article>")
+        for n in range(40)
+    ]
+    pages.append((40, "http://h/x/0?ref=feed", pages[0][2]))
+    got = texts(spark, pages)
+    assert got == {n: f"{own[n % 40]} {quote[n % 40]}".strip() for n in range(41)}
+
+
 def test_alignment_keeps_order():
     assert without_shared_lines(list("abcbd"), list("xbbd")) == ["a", "c"]
     assert without_shared_lines(list("ab"), []) == ["a", "b"]
