@@ -1,9 +1,10 @@
 """Every product's history: the versions of its record and the time each was valid.
 
-A product's rows are split into blocks of time. Inside a block, windows find the
-last known values; between blocks, only the values at each block's end are
-carried on. So a code that holds a large share of all rows is still worked on by
-many tasks.
+Products with an ordinary number of deliveries are worked out by windows over
+their rows in time, which takes one shuffle of the feed. The few codes with very
+many rows, such as a placeholder barcode, are split into blocks of time. Inside a
+block, windows find the last known values; between blocks, only the values at each
+block's end are carried on. So such a code is worked on by many tasks.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from nutriframe.operators.cleaning import coerce_nutrients
 FIELDS = ("product_name", "brand", *schema.NUTRIENTS)
 
 
-def product_history(rows: DataFrame, block_days: int = 7) -> DataFrame:
+def product_history(rows: DataFrame, block_days: int = 7, busy_rows: int = 100_000) -> DataFrame:
     """One row per product code and version of its record.
 
     Rows count in the order of ``fetched_at``, then ``ingest_seq``, so late
@@ -27,18 +28,56 @@ def product_history(rows: DataFrame, block_days: int = 7) -> DataFrame:
     last known value. A new version starts wherever a known value changes.
     ``valid_to`` is the start of the next version, null for the last one;
     ``deliveries`` counts the rows of a version. Rows without a code are left
-    out; rows without a time come before all others.
+    out; rows without a time come before all others. Codes with more than
+    ``busy_rows`` rows are worked on in blocks of ``block_days`` days.
     """
-    block = F.floor(F.unix_seconds("fetched_at") / (block_days * 86_400))
     delivered = coerce_nutrients(rows.where("product_code IS NOT NULL")).select(
         "product_code",
-        F.coalesce(block, F.lit(-(1 << 62))).alias("block"),
         "fetched_at",
         "ingest_seq",
         "product_name",
         normalize_brand(F.col("brands")).alias("brand"),
         *schema.NUTRIENTS,
     )
+    # At most one code per busy_rows rows of the feed, so the list is short.
+    busy = materialize(delivered.groupBy("product_code").count().where(F.col("count") > busy_rows).select("product_code"))
+    if busy.isEmpty():
+        return _versions(delivered)
+    busy = F.broadcast(busy)
+    return _versions(delivered.join(busy, "product_code", "left_anti")).unionByName(
+        _versions_by_block(delivered.join(busy, "product_code", "left_semi"), block_days)
+    )
+
+
+def _versions(delivered: DataFrame) -> DataFrame:
+    """The versions of products whose rows each fit one task."""
+    in_time = Window.partitionBy("product_code").orderBy("fetched_at", "ingest_seq", *FIELDS)
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
+    known = delivered.select(
+        "*",
+        F.row_number().over(in_time).alias("position"),
+        F.count("*").over(in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
+        F.struct(*[F.last(f, ignorenulls=True).over(so_far).alias(f) for f in FIELDS]).alias("record"),
+    )
+    # All windows share one order, so the rows are sorted once.
+    starts = known.withColumn("before", F.lag("record").over(in_time)).where(
+        (F.col("position") == 1) | ~F.col("record").eqNullSafe(F.col("before"))
+    )
+    end = F.coalesce(F.lead("position").over(in_time), F.col("total") + 1)
+    return starts.select(
+        "product_code",
+        F.row_number().over(in_time).cast("long").alias("version"),
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(in_time).alias("valid_to"),
+        (end - F.col("position")).alias("deliveries"),
+        "record",
+    ).select("product_code", "version", "valid_from", "valid_to", "deliveries", "record.*")
+
+
+def _versions_by_block(delivered: DataFrame, block_days: int) -> DataFrame:
+    """The versions of products with too many rows for one task."""
+    block = F.floor(F.unix_seconds("fetched_at") / (block_days * 86_400))
+    delivered = delivered.withColumn("block", F.coalesce(block, F.lit(-(1 << 62))))
     in_block = Window.partitionBy("product_code", "block")
     in_time = in_block.orderBy("fetched_at", "ingest_seq", *FIELDS)
     # Saved, as the block ends and the versions both build on it.

@@ -52,8 +52,8 @@ def test_versions_by_hand(spark):
     assert product_history(feed(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize("block_days", [1, 7, 10_000])
-def test_versions_match_python(spark, block_days):
+@pytest.mark.parametrize("block_days, busy_rows", [(1, 0), (7, 0), (10_000, 0), (7, 150), (7, 100_000)])
+def test_versions_match_python(spark, block_days, busy_rows):
     rng = random.Random(5)
     rows = [
         (seq, rng.choice([None, *range(0, 2000, 7)]), rng.choice("aaaab"), rng.choice([None, "x", "y"]),
@@ -73,10 +73,16 @@ def test_versions_match_python(spark, block_days):
         for number, ((begin, count, (name, brand, sugars)), end) in enumerate(zip(found, ends), 1):
             expected.append((code, number, begin, end, count, name, brand, None if sugars is None else float(sugars)))
     got = {v[:2]: v for v in ((r["product_code"], r["version"], r["valid_from"], r["valid_to"], r["deliveries"], r["product_name"],
-                               r["brand"], r["sugars_value"]) for r in product_history(feed(spark, rows), block_days).collect())}
+                               r["brand"], r["sugars_value"]) for r in product_history(feed(spark, rows), block_days, busy_rows).collect())}
     assert got == {v[:2]: v for v in expected}
 
 
+def test_ordinary_products_are_shuffled_and_sorted_once(spark):
+    found = product_history(feed(spark, [(1, 0, "a", "Bar", None, "10"), (2, 1, "b", "Bar", None, "10")]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
+
+
 def test_history_keeps_every_delivery(spark, small_dir):
     found = jobs.product_history(spark, small_dir)
     assert found.columns == ["product_code", "version", "valid_from", "valid_to", "deliveries", *FIELDS]
