@@ -40,12 +40,13 @@ def impute_medians(df: DataFrame, columns: Sequence[str] = schema.NUTRIENTS) ->
 def impute_group_medians(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str]) -> DataFrame:
     """Fill nulls with the exact median of the row's group (for example per category).
 
-    The medians form one row per group and are joined back.
+    The medians form one row per group and are sent to every task, so the rows of a
+    large group stay spread over many tasks.
     """
     medians = exact_medians(df, columns, group_cols).select(
         *group_cols, *[F.col(c).alias(f"_median_{c}") for c in columns]
     )
-    joined = df.join(medians, list(group_cols), "left")
+    joined = df.join(F.broadcast(medians), list(group_cols), "left")
     filled = joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_median_{c}")) for c in columns})
     return filled.select(*df.columns)
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from nutriframe import jobs
 from nutriframe.operators.dedup import first_arrivals
-from nutriframe.plans import catalog, enrich
+from nutriframe.plans import catalog, categories, enrich
 from nutriframe.sources.feed import read_product_rows, table_path
 
 
@@ -61,3 +61,13 @@ def test_landed_bodies_are_parsed_once(spark, small_dir):
         # One struct-layout parse per body, and no filter holding a parse that could run in the scan.
         assert plan.count("from_json(StructField(all,ArrayType(StructType(StructField(products,ArrayType") == 1
         assert not any("Filter" in line and "from_json" in line for line in plan.splitlines())
+
+
+def test_rows_of_a_category_stay_spread(spark, small_dir):
+    rows = read_product_rows(spark, table_path(small_dir, "product_rows"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(categories.enriched_per_category(rows))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
