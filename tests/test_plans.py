@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from nutriframe import jobs
 from nutriframe.operators.dedup import first_arrivals
-from nutriframe.plans import catalog, categories, enrich
+from nutriframe.plans import catalog, categories, enrich, history
 from nutriframe.sources.feed import read_product_rows, table_path
 
 
@@ -71,3 +71,9 @@ def test_rows_of_a_category_stay_spread(spark, small_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_reformulation_shuffles_the_feed_once(spark, small_dir):
+    rows = read_product_rows(spark, table_path(small_dir, "product_rows"))
+    plan = _plan(history.brand_reformulation(history.product_history(rows)))
+    assert plan.count("Exchange hashpartitioning(product_code") == 1 and plan.count("Exchange") == 2
