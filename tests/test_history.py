@@ -52,7 +52,9 @@ def test_versions_by_hand(spark):
     assert product_history(feed(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize("block_days, busy_rows", [(1, 0), (7, 0), (10_000, 0), (7, 150), (7, 100_000)])
+@pytest.mark.parametrize(
+    "block_days, busy_rows", [(1, 0), (7, 0), (10_000, 0), (7, 150), (7, 100_000)], ids=["1", "7", "10000", "some busy", "none busy"]
+)
 def test_versions_match_python(spark, block_days, busy_rows):
     rng = random.Random(5)
     rows = [
